@@ -40,6 +40,16 @@ clean_activity AS (
   FROM flight_activity
 )"""
 
+# Calendar text parsed as dates; unpadded or impossible days give NULL.
+CLEAN_CALENDAR_CTE = r"""
+clean_calendar AS (
+  SELECT """ + ",\n         ".join(
+    f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END AS {c}"
+    for c in ("date", "start_of_the_year", "start_of_the_quarter", "start_of_the_month")
+) + """
+  FROM calendar_days
+)"""
+
 # The left join of member lines to activity rows.
 MEMBER_ACTIVITY_CTE = r"""
 member_activity AS (
