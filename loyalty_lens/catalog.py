@@ -8,11 +8,21 @@ the session's checkpoint directory (see ``loyalty_lens.session``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from loyalty_lens.model import load_data
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loyalty_lens.model import load_data, load_raw
+from loyalty_lens.operators.cleaning import clean_activity, clean_members
+from loyalty_lens.plans import jobs as J
+from loyalty_lens.plans import models as ML
+from loyalty_lens.plans import quality_jobs as Qj
+from loyalty_lens.plans import table_maintenance as T
+from loyalty_lens.session import work_folder
 from loyalty_lens.operators.settlement import dedupe_activity, member_month_statement as _statement
 from loyalty_lens.plans import analyses as A
+from loyalty_lens.plans import approximate as X
 from loyalty_lens.plans import chart_data as C
 from loyalty_lens.plans import member_analytics as M
 from loyalty_lens.plans import statement_analytics as S
@@ -236,3 +246,106 @@ def distance_per_flight_by_province(spark: SparkSession, folder: str) -> DataFra
 def member_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
     d, stmt = _stmt(spark, folder)
     return M.member_engagement_profile(d.members, stmt)
+
+
+# Approximate views.
+
+
+def approx_active_members_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_active_members_per_month(load_data(spark, folder).activity)
+
+
+def approx_clv_quantiles_by_education(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_clv_quantiles_by_education(load_data(spark, folder).members)
+
+
+def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return X.heavy_hitter_accounts(load_data(spark, folder).activity)
+
+
+def sample_members_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    return X.sample_members_by_province(load_data(spark, folder).members)
+
+
+# Jobs that write under the session's checkpoint directory.
+
+def loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full report: ten analyses written as CSV; returns (result, row_count)."""
+    work = work_folder(spark, "loyalty_report")
+    return J.run_report(spark, load_raw(spark, folder), os.path.join(work, "output"), os.path.join(work, "work"))
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    return J.register_views(load_data(spark, folder))
+
+
+def correlation_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
+    work = work_folder(spark, "correlation_matrix_export")
+    return J.export_correlation_matrix(spark, load_data(spark, folder), os.path.join(work, "correlation_matrix.csv"))
+
+
+def csv_round_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return J.csv_round_trip(spark, load_raw(spark, folder), work_folder(spark, "csv_round_trip_ingest"))
+
+
+def export_statement_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(work_folder(spark, "export_statement_partitioned"), "statement")
+    return J.export_statement_partitioned(spark, load_data(spark, folder).activity, path)
+
+
+def activity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return Qj.quarantine_activity(spark, load_raw(spark, folder), work_folder(spark, "activity_quarantine"))
+
+
+def member_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return Qj.quarantine_members(spark, load_raw(spark, folder), work_folder(spark, "member_quarantine"))
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return Qj.data_quality_summary(load_raw(spark, folder))
+
+
+def current_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-member table after merging the whole extract into an empty table."""
+    table = os.path.join(work_folder(spark, "current_members"), "current_members")
+    return T.merge_current_members(spark, table, load_data(spark, folder).members)
+
+
+def member_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    table = os.path.join(work_folder(spark, "member_history_scd2"), "member_history")
+    return T.merge_member_history(spark, table, load_data(spark, folder).members)
+
+
+def incremental_activity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    table_dir = work_folder(spark, "incremental_activity_merge")
+    return T.incremental_activity_merge(spark, load_data(spark, folder).activity, table_dir)
+
+
+# Models.
+
+def member_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    d, stmt = _stmt(spark, folder)
+    model = os.path.join(work_folder(spark, "member_segments_kmeans"), "model")
+    return ML.kmeans_segments(ML.segment_features(d.members, stmt), model_path=model)
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    d, stmt = _stmt(spark, folder)
+    model = os.path.join(work_folder(spark, "churn_propensity_model"), "model")
+    return ML.churn_propensity(d.members, stmt, model_path=model)
+
+
+def clv_regression_model(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    members = clean_members(
+        raw.members.withColumn("raw_customer_lifetime_value", F.col("customer_lifetime_value")),
+        extra=["raw_customer_lifetime_value"],
+    )
+    stmt = _statement(clean_activity(raw.activity))
+    model = os.path.join(work_folder(spark, "clv_regression_model"), "model")
+    return ML.clv_regression(members, stmt, model_path=model)
+
+
+def promotion_uplift_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    d, stmt = _stmt(spark, folder)
+    return ML.promotion_uplift(d.members, stmt)

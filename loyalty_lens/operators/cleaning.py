@@ -28,12 +28,13 @@ def fill_missing_clv(df: DataFrame, default: float = 0.0, column: str = "custome
     return df.withColumn(column, default_if_null(F.col(column).try_cast("double"), float(default)))
 
 
-def clean_members(df: DataFrame) -> DataFrame:
+def clean_members(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Type the member extract.
 
     salary: outer white space removed, then a decimal number or NULL.
     enrollment_year: a number with the fraction cut toward zero, or NULL.
     customer_lifetime_value: NULL becomes 0.0. Other columns keep their values.
+    ``extra`` names further columns to carry through unchanged after them.
     """
     exprs = []
     for name, type_name in MEMBER_COLUMNS:
@@ -45,7 +46,7 @@ def clean_members(df: DataFrame) -> DataFrame:
             exprs.append(default_if_null(F.col(name).try_cast("double"), 0.0).alias(name))
         else:
             exprs.append(_typed(df, name, type_name))
-    return df.select(*exprs)
+    return df.select(*exprs, *(extra or []))
 
 
 def clean_activity(df: DataFrame) -> DataFrame:

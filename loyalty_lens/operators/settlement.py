@@ -38,6 +38,11 @@ def settleable(activity: DataFrame) -> DataFrame:
     return activity.where(F.col(KEY).isNotNull() & valid_period("year", "month"))
 
 
+def unsettleable(activity: DataFrame) -> DataFrame:
+    """Rows that cannot enter the statement: no key, or no valid period (repeats kept)."""
+    return activity.where(~(F.col(KEY).isNotNull() & valid_period("year", "month")))
+
+
 def partial_statement(activity: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Sums per member-month and restatement load time, over distinct rows.
 

@@ -243,3 +243,35 @@ FROM member_activity GROUP BY loyalty_number"""
 
 MEMBER_ACTIVITY_SQL = BASE + """
 SELECT * FROM member_activity"""
+
+
+def _correlation_sql(columns: list[str]) -> str:
+    """DuckDB statement for the correlation matrix of ``columns`` over complete rows."""
+    k = len(columns)
+    stats = ", ".join(
+        [f"stddev_samp({c}) AS sd{i}" for i, c in enumerate(columns)]
+        + [
+            f"covar_samp({columns[i]}, {columns[j]}) AS cov{i}_{j}"
+            for i in range(k)
+            for j in range(i + 1, k)
+        ]
+    )
+
+    def cell(i: int, j: int) -> str:
+        if i == j:
+            return f"CASE WHEN sd{i} > 0 THEN 1.0 END"
+        a, b = min(i, j), max(i, j)
+        r = f"(cov{a}_{b} / NULLIF(sd{a} * sd{b}, 0))"
+        return f"CASE WHEN {r} > 1 THEN 1.0 WHEN {r} < -1 THEN -1.0 ELSE {r} END"
+
+    rows = "\nUNION ALL\n".join(
+        "SELECT '" + columns[i] + "' AS variable, "
+        + ", ".join(f"{cell(i, j)} AS {columns[j]}" for j in range(k))
+        + " FROM stats"
+        for i in range(k)
+    )
+    complete = COMPLETE_MEASURE_ROWS_SQL[len(BASE):]
+    return BASE + ",\ncomplete AS (" + complete + "),\nstats AS (SELECT " + stats + " FROM complete)\n" + rows
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql(MEASURES)

@@ -175,3 +175,62 @@ def heatmap_cells(matrix: DataFrame, columns: list[str] = MEASURES, label: str =
 def correlation_heatmap_cells(data: LoyaltyData) -> DataFrame:
     """The 49 cells of the correlation matrix heatmap."""
     return heatmap_cells(A.correlation_matrix(data))
+
+
+# Reference statements (DuckDB) over the raw tables.
+
+def _strip_order(sql: str) -> str:
+    return sql.rsplit("ORDER BY", 1)[0]
+
+
+MONTHLY_POINTS_DATED_SQL = A.BASE + """
+SELECT year, month,
+       CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 THEN make_date(year, month, 1) END AS month_start,
+       sum(points_accumulated) AS total_points_accumulated, sum(points_redeemed) AS total_points_redeemed
+FROM member_activity GROUP BY year, month"""
+
+CLV_BAR_SERIES_SQL = A.BASE + """,
+bars AS (
+  SELECT 'avg_clv_by_gender' AS chart, gender AS category, avg(customer_lifetime_value) AS value
+  FROM member_activity WHERE gender IS NOT NULL GROUP BY gender
+  UNION ALL
+  SELECT 'avg_clv_by_education', education, avg(customer_lifetime_value)
+  FROM member_activity WHERE education IS NOT NULL GROUP BY education
+  UNION ALL
+  SELECT 'avg_clv_by_marital_status', marital_status, avg(customer_lifetime_value)
+  FROM member_activity WHERE marital_status IS NOT NULL GROUP BY marital_status
+  UNION ALL
+  SELECT 'customer_distribution_by_province', province, CAST(count(*) AS DOUBLE)
+  FROM member_activity WHERE province IS NOT NULL GROUP BY province)
+SELECT chart, category, value,
+       CAST(row_number() OVER (PARTITION BY chart ORDER BY value DESC, category) AS INTEGER) AS position
+FROM bars"""
+
+LINE_SERIES_SQL = A.BASE + """
+SELECT 'avg_clv_over_years' AS chart, 'avg_clv' AS series, enrollment_year AS x_year, CAST(NULL AS INTEGER) AS x_month,
+       make_date(enrollment_year, 1, 1) AS x_date, avg(customer_lifetime_value) AS value
+FROM member_activity WHERE enrollment_year IS NOT NULL GROUP BY enrollment_year
+UNION ALL
+SELECT 'total_flights_per_year', 'total_flights', year, NULL, make_date(year, 1, 1), CAST(sum(total_flights) AS DOUBLE)
+FROM member_activity WHERE year IS NOT NULL GROUP BY year
+UNION ALL
+SELECT 'points_over_time', 'total_points_accumulated', year, month, make_date(year, month, 1), sum(points_accumulated)
+FROM member_activity WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY year, month
+UNION ALL
+SELECT 'points_over_time', 'total_points_redeemed', year, month, make_date(year, month, 1), sum(points_redeemed)
+FROM member_activity WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY year, month"""
+
+CORRELATION_HEATMAP_CELLS_SQL = (
+    "WITH matrix AS (\n"
+    + A.CORRELATION_MATRIX_SQL
+    + "\n),\ncells AS (SELECT variable, other, CASE other "
+    + " ".join(f"WHEN '{m}' THEN {m}" for m in MEASURES)
+    + " END AS correlation FROM matrix, (VALUES "
+    + ", ".join(f"('{m}')" for m in MEASURES)
+    + ") AS o(other))\n"
+    + """SELECT variable, other, correlation,
+       CASE WHEN correlation IS NOT NULL THEN
+         (CASE WHEN correlation < 0 THEN '-' ELSE '' END) || printf('%.2f', round(CAST(abs(correlation) AS DECIMAL(38, 18)), 2))
+       END AS label
+FROM cells"""
+)

@@ -16,7 +16,7 @@ from loyalty_lens.operators.joins import activity_keys
 from loyalty_lens.operators.members import latest_lines
 from loyalty_lens.operators.ranking import equal_groups, global_row_number
 from loyalty_lens.operators.settlement import dedupe_activity
-from loyalty_lens.plans.reference_sql import CLEAN_CALENDAR_CTE, CURRENT, STATEMENT_AND_MEMBERS, with_ctes
+from loyalty_lens.plans.reference_sql import CLEAN_CALENDAR_CTE, CLEAN_MEMBERS_CTE, CURRENT, STATEMENT_AND_MEMBERS, with_ctes
 from loyalty_lens.schemas import KEY
 
 DIMENSIONS = ["gender", "education", "marital_status", "loyalty_card", "enrollment_year"]
@@ -476,3 +476,14 @@ SELECT k.loyalty_number, coalesce(p.active_months, 0) AS active_months,
        CAST(p.last_idx // 12 AS INTEGER) AS last_active_year, CAST(p.last_idx % 12 + 1 AS INTEGER) AS last_active_month,
        CAST(latest.idx - p.last_idx AS INTEGER) AS months_since_active
 FROM (SELECT DISTINCT loyalty_number FROM loyalty_history) k LEFT JOIN per p USING (loyalty_number), latest"""
+
+CURRENT_MEMBERS_SQL = CURRENT + """
+SELECT * FROM current_members"""
+
+MEMBER_HISTORY_SCD2_SQL = with_ctes(CLEAN_MEMBERS_CTE) + """,
+versions AS (SELECT DISTINCT ON (loyalty_number, extracted_at) * FROM clean_members)
+SELECT loyalty_number, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY loyalty_number ORDER BY extracted_at) AS valid_to,
+       lead(extracted_at) OVER (PARTITION BY loyalty_number ORDER BY extracted_at) IS NULL AS is_current,
+       province, loyalty_card, customer_lifetime_value, cancellation_year, cancellation_month
+FROM versions"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loyalty_lens.functions.columns import month_index, zero_if_missing
 from loyalty_lens.operators.settlement import member_month_statement
-from loyalty_lens.plans.reference_sql import STATEMENT
+from loyalty_lens.plans.reference_sql import CLEAN_ACTIVITY_CTE, STATEMENT, with_ctes
 from loyalty_lens.schemas import KEY
 
 
@@ -115,19 +115,27 @@ def outstanding_points_liability(stmt: DataFrame) -> DataFrame:
 
 
 def activity_anomalies(stmt: DataFrame, min_rows: int = 6, threshold: float = 4.0) -> DataFrame:
-    """Account-months whose points lie more than ``threshold`` standard deviations from the account mean."""
+    """Account-months whose points lie more than ``threshold`` standard deviations from the account mean.
+
+    The test |x - mean| > t * sd is evaluated as (n x - S1)^2 > t^2 (n S2 - S1^2)
+    with S1 and S2 the account's sum and sum of squares: the same inequality
+    multiplied by n^2, free of the rounding of a square root and a division,
+    so a point lying exactly t deviations away is never reported by accident.
+    """
     w = Window.partitionBy(KEY)
     x = zero_if_missing("points_accumulated")
     scored = stmt.select(KEY, "year", "month", x.alias("points")).select(
         "*",
         F.count(F.lit(1)).over(w).alias("_n"),
+        F.sum("points").over(w).alias("_s1"),
+        F.sum(F.col("points") * F.col("points")).over(w).alias("_s2"),
         F.avg("points").over(w).alias("account_mean"),
         F.stddev_pop("points").over(w).alias("account_sd"),
     )
+    spread = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    offset = F.col("_n") * F.col("points") - F.col("_s1")
     return scored.where(
-        (F.col("_n") >= min_rows)
-        & (F.col("account_sd") > 0)
-        & (F.abs(F.col("points") - F.col("account_mean")) > threshold * F.col("account_sd"))
+        (F.col("_n") >= min_rows) & (spread > 0) & (offset * offset > F.lit(threshold * threshold) * spread)
     ).select(
         KEY,
         "year",
@@ -138,7 +146,6 @@ def activity_anomalies(stmt: DataFrame, min_rows: int = 6, threshold: float = 4.
         ((F.col("points") - F.col("account_mean")) / F.col("account_sd")).alias("z"),
     )
 
-
 # Reference statements (DuckDB) over the raw tables.
 
 MEMBER_MONTH_STATEMENT_SQL = STATEMENT + """
@@ -196,7 +203,11 @@ ACTIVITY_ANOMALIES_SQL = STATEMENT + """,
 x AS (SELECT loyalty_number, year, month,
              CASE WHEN points_accumulated IS NULL OR isnan(points_accumulated) THEN 0.0 ELSE points_accumulated END AS points
       FROM member_month_statement),
-s AS (SELECT *, count(*) OVER w AS n, avg(points) OVER w AS account_mean, stddev_pop(points) OVER w AS account_sd
+s AS (SELECT *, count(*) OVER w AS n, sum(points) OVER w AS s1, sum(points * points) OVER w AS s2,
+             avg(points) OVER w AS account_mean, stddev_pop(points) OVER w AS account_sd
       FROM x WINDOW w AS (PARTITION BY loyalty_number))
 SELECT loyalty_number, year, month, points, account_mean, account_sd, (points - account_mean) / account_sd AS z
-FROM s WHERE n >= 6 AND account_sd > 0 AND abs(points - account_mean) > 4 * account_sd"""
+FROM s WHERE n >= 6 AND n * s2 - s1 * s1 > 0 AND (n * points - s1) * (n * points - s1) > 16 * (n * s2 - s1 * s1)"""
+
+DEDUPE_FLIGHT_ACTIVITY_SQL = with_ctes(CLEAN_ACTIVITY_CTE) + """
+SELECT DISTINCT * FROM clean_activity"""
