@@ -1,23 +1,38 @@
-"""Pearson correlation matrix as one Spark aggregation.
+"""Pearson correlation matrix in two cheap aggregations.
 
-One pass computes the sample standard deviation of every measure and the
-sample covariance of every pair (k + k(k-1)/2 numerically stable moment
-buffers, merged across partitions). The k x k matrix is then built from
-that single row. A measure with zero variance, or fewer than two rows,
-gives NULL cells instead of the division error ``corr`` raises in ANSI mode.
+The first aggregation finds the mean of every measure (a scalar subquery).
+The second sums the products of the centered values of every pair, plus the
+count, the centered sums and each measure's minimum and maximum, all plain
+sums that stay inside whole-stage code generation. Centering on the mean
+keeps the covariance formula (sum of products minus product of sums / n)
+free of cancellation. A measure whose minimum equals its maximum has zero
+variance and gives NULL cells, as does a matrix of fewer than two rows,
+instead of the division error ``corr`` raises in ANSI mode.
+
+The k x k projection is written as SQL expression text, so building the
+plan costs one call per column instead of one per sub-expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalty_lens.schemas import MEASURES
 
 
-def _clamp(r: Column) -> Column:
-    # least/greatest skip NULLs and would turn an undefined cell into a bound.
-    return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+def _co(i: int, j: int) -> str:
+    a, b = min(i, j), max(i, j)
+    return f"(_q{a}_{b} - _s{a} * _s{b} / _n)"
+
+
+def _cell(i: int, j: int) -> str:
+    defined = f"_n >= 2 AND _varies{i} AND _varies{j}"
+    if i == j:
+        return f"CAST(CASE WHEN {defined} THEN 1.0 END AS DOUBLE)"
+    r = f"_r{min(i, j)}_{max(i, j)}"
+    # Clamp with CASE: least/greatest skip NULLs and would turn an undefined cell into a bound.
+    return f"CASE WHEN {defined} THEN CASE WHEN {r} > 1.0 THEN 1.0D WHEN {r} < -1.0 THEN -1.0D ELSE {r} END END"
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] = MEASURES, label: str = "variable") -> DataFrame:
@@ -29,25 +44,25 @@ def correlation_matrix(df: DataFrame, columns: list[str] = MEASURES, label: str
     exactly 1, every cell lies in [-1, 1], and the matrix is symmetric.
     """
     k = len(columns)
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"_sd{i}") for i, c in enumerate(columns)]
-    for i in range(k):
-        for j in range(i + 1, k):
-            aggs.append(
-                F.covar_samp(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")).alias(f"_cov{i}_{j}")
-            )
-    stats = df.agg(*aggs)
-
-    def cell(i: int, j: int) -> Column:
-        if i == j:
-            return F.when(F.col(f"_sd{i}") > 0, F.lit(1.0))
-        a, b = min(i, j), max(i, j)
-        r = F.try_divide(F.col(f"_cov{a}_{b}"), F.col(f"_sd{a}") * F.col(f"_sd{b}"))
-        return _clamp(r)
-
-    rows = F.array(
-        *[
-            F.struct(F.lit(columns[i]).alias(label), *[cell(i, j).cast("double").alias(columns[j]) for j in range(k)])
-            for i in range(k)
-        ]
+    values = df.select(*[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(columns)])
+    means = values.select(F.struct(*[F.avg(f"_x{i}").alias(f"m{i}") for i in range(k)]).alias("_means"))
+    centered = values.withColumn("_means", means.scalar())
+    centered = centered.selectExpr(
+        *[f"_x{i} - _means.m{i} AS _d{i}" for i in range(k)], *[f"_x{i}" for i in range(k)]
+    )
+    aggs = ["CAST(count(1) AS DOUBLE) AS _n"]
+    aggs += [f"sum(_d{i}) AS _s{i}" for i in range(k)]
+    aggs += [f"min(_x{i}) < max(_x{i}) AS _varies{i}" for i in range(k)]
+    aggs += [f"sum(_d{i} * _d{j}) AS _q{i}_{j}" for i in range(k) for j in range(i, k)]
+    stats = centered.agg(*[F.expr(a) for a in aggs])
+    ratios = stats.selectExpr(
+        "*",
+        *[f"{_co(i, j)} / sqrt({_co(i, i)} * {_co(j, j)}) AS _r{i}_{j}" for i in range(k) for j in range(i + 1, k)],
+    )
+    structs = ", ".join(
+        "named_struct('" + label + "', '" + columns[i] + "', "
+        + ", ".join(f"'{columns[j]}', {_cell(i, j)}" for j in range(k))
+        + ")"
+        for i in range(k)
     )
-    return stats.select(F.inline(rows))
+    return ratios.selectExpr(f"inline(array({structs}))")
