@@ -23,7 +23,7 @@ from loyalty_lens.schemas import MEASURES
 
 def _co(i: int, j: int) -> str:
     a, b = min(i, j), max(i, j)
-    return f"(_q{a}_{b} - _s{a} * _s{b} / _n)"
+    return f"(_q{a}_{b} - try_divide(_s{a} * _s{b}, _n))"
 
 
 def _cell(i: int, j: int) -> str:
@@ -57,7 +57,11 @@ def correlation_matrix(df: DataFrame, columns: list[str] = MEASURES, label: str
     stats = centered.agg(*[F.expr(a) for a in aggs])
     ratios = stats.selectExpr(
         "*",
-        *[f"{_co(i, j)} / sqrt({_co(i, i)} * {_co(j, j)}) AS _r{i}_{j}" for i in range(k) for j in range(i + 1, k)],
+        *[
+            f"try_divide({_co(i, j)}, sqrt({_co(i, i)} * {_co(j, j)})) AS _r{i}_{j}"
+            for i in range(k)
+            for j in range(i + 1, k)
+        ],
     )
     structs = ", ".join(
         "named_struct('" + label + "', '" + columns[i] + "', "

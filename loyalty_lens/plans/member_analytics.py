@@ -338,8 +338,8 @@ def activity_concentration(activity: DataFrame, top: int = 20) -> DataFrame:
         KEY,
         "rows",
         "flights",
-        (F.col("rows") / totals.getField("rows")).alias("row_share"),
-        (F.col("flights") / totals.getField("flights")).alias("flight_share"),
+        F.try_divide(F.col("rows"), totals.getField("rows")).alias("row_share"),
+        F.try_divide(F.col("flights"), totals.getField("flights")).alias("flight_share"),
     )
 
 

@@ -143,7 +143,7 @@ def activity_anomalies(stmt: DataFrame, min_rows: int = 6, threshold: float = 4.
         "points",
         "account_mean",
         "account_sd",
-        ((F.col("points") - F.col("account_mean")) / F.col("account_sd")).alias("z"),
+        F.try_divide(F.col("points") - F.col("account_mean"), F.col("account_sd")).alias("z"),
     )
 
 # Reference statements (DuckDB) over the raw tables.
