@@ -82,12 +82,13 @@ def settle_partials(partials: DataFrame) -> DataFrame:
     With restated rows present, only the restated rows of the latest load
     time count; otherwise all ordinary rows count. The partial with the
     greatest ``_restated_at`` (ordinary rows lowest) is exactly that choice.
+    The rank is unique within a member-month, so each value is taken with
+    ``max_by``, whose fixed-width buffers keep this a hash aggregate.
     """
     values = ["rows_used", "total_flights", *MEASURE_SUMS, "last_loaded_at"]
     rank = F.coalesce(F.unix_micros(F.col("_restated_at")), F.lit(-(2**62)).cast("bigint"))
-    best = F.max(F.struct(rank.alias("_rank"), *[F.col(c) for c in values])).alias("_best")
-    return partials.groupBy(*PERIOD_KEY).agg(best).select(
-        *PERIOD_KEY, *[F.col(f"_best.{c}").alias(c) for c in values]
+    return partials.withColumn("_rank", rank).groupBy(*PERIOD_KEY).agg(
+        *[F.max_by(c, "_rank").alias(c) for c in values]
     )
 
 

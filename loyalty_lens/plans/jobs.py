@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from loyalty_lens.model import LoyaltyData, RawTables, clean
 from loyalty_lens.operators.cleaning import clean_activity, clean_calendar, clean_members
@@ -17,7 +18,6 @@ from loyalty_lens.schemas import ACTIVITY_NAMES, CALENDAR_COLUMNS, MEMBER_NAMES
 from loyalty_lens.sources.csv import read_matrix_csv, read_text_csv, write_csv, write_matrix_csv, write_table_csv
 
 VIEW_NAMES = ("member_activity", "calendar")
-RESULT_SCHEMA = StructType([StructField("result", StringType()), StructField("row_count", LongType())])
 
 
 def register_views(data: LoyaltyData) -> DataFrame:
@@ -64,8 +64,10 @@ def run_report(spark: SparkSession, raw: RawTables, output_dir: str, work_dir: s
             write_matrix_csv(result, path)
         else:
             write_csv(result, path)
-        counts.append((name, spark.read.option("header", "true").csv(path).count()))
-    return spark.createDataFrame(counts, RESULT_SCHEMA)
+        written = spark.read.option("header", "true").csv(path)
+        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count"))
+    # One lazy union: the ten counts run as parallel scans of the written files.
+    return reduce(DataFrame.unionByName, counts)
 
 
 def export_correlation_matrix(spark: SparkSession, data: LoyaltyData, path: str) -> DataFrame:
