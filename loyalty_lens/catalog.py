@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from loyalty_lens.model import load_data, load_raw
 from loyalty_lens.operators.cleaning import clean_activity, clean_members
+from loyalty_lens.operators.cleaning import clean_calendar as clean_calendar_text
+from loyalty_lens.schemas import ACTIVITY_NAMES, CALENDAR_COLUMNS, MEMBER_NAMES
 from loyalty_lens.plans import jobs as J
 from loyalty_lens.plans import models as ML
 from loyalty_lens.plans import quality_jobs as Qj
@@ -349,3 +351,23 @@ def clv_regression_model(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_uplift_estimate(spark: SparkSession, folder: str) -> DataFrame:
     d, stmt = _stmt(spark, folder)
     return ML.promotion_uplift(d.members, stmt)
+
+
+# CSV scans: each raw table received as header CSV, read by header name and cleaned.
+
+def scan_calendar_csv(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    path = os.path.join(work_folder(spark, "scan_calendar_csv"), "calendar.csv")
+    return J.csv_scan(spark, raw.calendar, CALENDAR_COLUMNS, clean_calendar_text, path)
+
+
+def scan_loyalty_history_csv(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    path = os.path.join(work_folder(spark, "scan_loyalty_history_csv"), "customer_loyalty_history.csv")
+    return J.csv_scan(spark, raw.members, MEMBER_NAMES, clean_members, path)
+
+
+def scan_flight_activity_csv(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    path = os.path.join(work_folder(spark, "scan_flight_activity_csv"), "customer_flight_activity.csv")
+    return J.csv_scan(spark, raw.activity, ACTIVITY_NAMES, clean_activity, path)

@@ -145,3 +145,10 @@ def csv_round_trip(spark: SparkSession, raw: RawTables, folder: str) -> DataFram
             overlap.select(F.lit(name).alias("table_name"), rows_read.cast("bigint").alias("rows_read"), "rows_matching")
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def csv_scan(spark: SparkSession, raw: DataFrame, columns: list[str], cleaner, folder: str) -> DataFrame:
+    """A raw table received as header CSV files: written with its columns in another
+    order, read back by header name as text, and cleaned."""
+    write_table_csv(raw, folder, _shuffled(columns))
+    return cleaner(read_text_csv(spark, folder, columns))
