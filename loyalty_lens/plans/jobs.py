@@ -15,7 +15,16 @@ from loyalty_lens.operators.joins import member_activity
 from loyalty_lens.operators.settlement import member_month_statement
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.schemas import ACTIVITY_NAMES, CALENDAR_COLUMNS, MEMBER_NAMES
-from loyalty_lens.sources.csv import read_matrix_csv, read_text_csv, write_csv, write_matrix_csv, write_table_csv
+from loyalty_lens.sources.csv import (
+    read_activity,
+    read_calendar,
+    read_matrix_csv,
+    read_members,
+    read_text_csv,
+    write_csv,
+    write_matrix_csv,
+    write_table_csv,
+)
 
 VIEW_NAMES = ("member_activity", "calendar")
 
@@ -152,3 +161,20 @@ def csv_scan(spark: SparkSession, raw: DataFrame, columns: list[str], cleaner, f
     order, read back by header name as text, and cleaned."""
     write_table_csv(raw, folder, _shuffled(columns))
     return cleaner(read_text_csv(spark, folder, columns))
+
+
+# File names under which the programme delivers its three tables.
+CSV_INPUT_NAMES = {
+    "calendar": "calendar.csv",
+    "members": "customer_loyalty_history.csv",
+    "activity": "customer_flight_activity.csv",
+}
+
+
+def read_csv_inputs(spark: SparkSession, input_dir: str, strict: bool = False) -> RawTables:
+    """The three tables from their header CSV files in ``input_dir``, as text."""
+    return RawTables(
+        members=read_members(spark, os.path.join(input_dir, CSV_INPUT_NAMES["members"]), strict),
+        activity=read_activity(spark, os.path.join(input_dir, CSV_INPUT_NAMES["activity"]), strict),
+        calendar=read_calendar(spark, os.path.join(input_dir, CSV_INPUT_NAMES["calendar"]), strict),
+    )

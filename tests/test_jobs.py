@@ -159,3 +159,30 @@ def test_incremental_merge_resumes_and_matches_statement(spark, sf_small):
     rows_equal([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()])
     again = T.incremental_activity_merge(spark, activity, table_dir, files_per_wave=200)
     rows_equal([tuple(r) for r in again.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_report_from_header_csv_files(spark, sf_small):
+    """The three tables delivered as header CSV files under their file names give the same results."""
+    raw = load_raw(spark, sf_small)
+    inputs = fresh()
+    J.write_table_csv(raw.calendar.select(*reversed(raw.calendar.columns)), os.path.join(inputs, "calendar.csv"))
+    J.write_table_csv(raw.members, os.path.join(inputs, "customer_loyalty_history.csv"))
+    J.write_table_csv(raw.activity, os.path.join(inputs, "customer_flight_activity.csv"))
+    from_csv = dict(J.run_report(spark, J.read_csv_inputs(spark, inputs), fresh(), fresh()).collect())
+    direct = dict(J.run_report(spark, raw, fresh(), fresh()).collect())
+    assert from_csv == direct
+
+
+def test_lenient_scan_fills_absent_columns(spark):
+    path = os.path.join(fresh(), "members.csv")
+    # Made-up member line with only a few of the extract's columns.
+    spark.createDataFrame([("7", "Ontario", " 50000 ")], "loyalty_number string, province string, salary string") \
+        .write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").csv(path)
+    from loyalty_lens.operators.cleaning import clean_members
+    from loyalty_lens.sources.csv import read_members
+
+    row = clean_members(read_members(spark, path, strict=False)).first()
+    assert row["loyalty_number"] == 7 and row["salary"] == 50000.0 and row["customer_lifetime_value"] == 0.0
+    with pytest.raises(ValueError):
+        read_members(spark, path)
