@@ -98,8 +98,17 @@ def test_join_keeps_members_and_drops_orphans(data):
     assert len(padded) == 1 and padded[0][17] is None
 
 
-@pytest.mark.parametrize("materialize", [False, True])
-def test_analyses(data, materialize):
+@pytest.mark.parametrize("materialize,ansi", [(False, "true"), (True, "true"), (False, "false")])
+def test_analyses(spark, data, materialize, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        _check_analyses(data, materialize)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def _check_analyses(data, materialize):
     d = LoyaltyData(data.members, data.activity, data.calendar, A.joined(data)) if materialize else data
     assert sorted(rows(A.avg_clv_by_gender(d)), key=str) == sorted(
         [("Female", 200.0), ("Male", 150.0), (None, -40.0)], key=str
