@@ -16,7 +16,7 @@ from loyalty_lens.functions.columns import as_double, as_integer, default_if_nul
 from loyalty_lens.schemas import ACTIVITY_COLUMNS, CALENDAR_COLUMNS, MEMBER_COLUMNS
 
 
-def _typed(df: DataFrame, name: str, type_name: str):
+def _typed(name: str, type_name: str):
     c = F.col(name)
     if type_name == "string":
         return c.cast("string").alias(name)
@@ -45,7 +45,7 @@ def clean_members(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
         elif name == "customer_lifetime_value":
             exprs.append(default_if_null(F.col(name).try_cast("double"), 0.0).alias(name))
         else:
-            exprs.append(_typed(df, name, type_name))
+            exprs.append(_typed(name, type_name))
     return df.select(*exprs, *(extra or []))
 
 
@@ -55,7 +55,7 @@ def clean_activity(df: DataFrame) -> DataFrame:
     Values are not corrected: NULL, NaN, negative points and months outside
     1 to 12 all stay.
     """
-    return df.select(*[_typed(df, name, type_name) for name, type_name in ACTIVITY_COLUMNS])
+    return df.select(*[_typed(name, type_name) for name, type_name in ACTIVITY_COLUMNS])
 
 
 def clean_calendar(df: DataFrame) -> DataFrame:

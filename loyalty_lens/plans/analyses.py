@@ -27,7 +27,7 @@ from loyalty_lens.model import LoyaltyData
 from loyalty_lens.operators.aggregates import count_by, mean_by, totals_by
 from loyalty_lens.operators.correlation import correlation_matrix as _correlation
 from loyalty_lens.operators.filters import complete_cases, select_measures, where_present, where_salaried_with_value
-from loyalty_lens.operators.joins import activity_counts, matched_activity, member_activity, member_line_counts, with_join_weight
+from loyalty_lens.operators.joins import matched_activity, member_activity, member_line_counts, with_join_weight
 from loyalty_lens.operators.members import latest_lines
 from loyalty_lens.operators.ordering import order_by_keys, order_by_measure
 from loyalty_lens.plans.reference_sql import BASE

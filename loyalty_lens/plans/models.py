@@ -121,7 +121,12 @@ def kmeans_segments(
         if new_centers == centers:
             break
         centers = new_centers
-    result = _assign(points, centers).select(KEY, "f1", "f2", "f3", F.col("segment").cast("int"), "distance")
+    result = (
+        _assign(points, centers)
+        .select(KEY, "f1", "f2", "f3", F.col("segment").cast("int"), "distance")
+        .checkpoint(eager=True)
+    )
+    points.unpersist()
     return result
 
 

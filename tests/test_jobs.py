@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loyalty_lens import load_data, load_raw
-from loyalty_lens.model import clean
 from loyalty_lens.operators.settlement import member_month_statement
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans import jobs as J
