@@ -234,3 +234,21 @@ CORRELATION_HEATMAP_CELLS_SQL = (
        END AS label
 FROM cells"""
 )
+
+SCATTER_DENSITY_SQL = A.BASE + """,
+pts AS (
+  SELECT 'salary_vs_clv' AS chart, salary AS x, customer_lifetime_value AS y FROM member_activity
+  WHERE salary IS NOT NULL AND (customer_lifetime_value > 0 OR isnan(customer_lifetime_value))
+  UNION ALL
+  SELECT 'points_redeemed_vs_accumulated', sum(points_accumulated), sum(points_redeemed)
+  FROM member_activity GROUP BY loyalty_number),
+ok AS (SELECT * FROM pts WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+r AS (SELECT chart, min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM ok GROUP BY chart),
+b AS (
+  SELECT chart, x0, x1, y0, y1,
+         CASE WHEN x1 > x0 THEN least(CAST(floor(50 * (x - x0) / (x1 - x0)) AS INTEGER) + 1, 50) ELSE 1 END AS x_bin,
+         CASE WHEN y1 > y0 THEN least(CAST(floor(50 * (y - y0) / (y1 - y0)) AS INTEGER) + 1, 50) ELSE 1 END AS y_bin
+  FROM ok JOIN r USING (chart))
+SELECT chart, x_bin, y_bin, x0 + (x_bin - 1) * (x1 - x0) / 50 AS x_low, y0 + (y_bin - 1) * (y1 - y0) / 50 AS y_low,
+       count(*) AS n
+FROM b GROUP BY chart, x_bin, y_bin, x0, x1, y0, y1"""

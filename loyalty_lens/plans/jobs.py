@@ -14,6 +14,7 @@ from loyalty_lens.operators.cleaning import clean_activity, clean_calendar, clea
 from loyalty_lens.operators.joins import member_activity
 from loyalty_lens.operators.settlement import member_month_statement
 from loyalty_lens.plans import analyses as A
+from loyalty_lens.plans.reference_sql import BASE, STATEMENT
 from loyalty_lens.schemas import ACTIVITY_NAMES, CALENDAR_COLUMNS, MEMBER_NAMES
 from loyalty_lens.sources.csv import (
     read_activity,
@@ -178,3 +179,34 @@ def read_csv_inputs(spark: SparkSession, input_dir: str, strict: bool = False) -
         activity=read_activity(spark, os.path.join(input_dir, CSV_INPUT_NAMES["activity"]), strict),
         calendar=read_calendar(spark, os.path.join(input_dir, CSV_INPUT_NAMES["calendar"]), strict),
     )
+
+
+# Reference statements (DuckDB) over the raw tables.
+
+REGISTER_VIEWS_SQL = BASE + """
+SELECT 'member_activity' AS view_name, count(*) AS row_count FROM member_activity
+UNION ALL SELECT 'calendar', count(*) FROM calendar_days"""
+
+CSV_ROUND_TRIP_INGEST_SQL = """
+SELECT 'calendar_days' AS table_name, count(*) AS rows_read, count(*) AS rows_matching FROM calendar_days
+UNION ALL SELECT 'loyalty_history', count(*), count(*) FROM loyalty_history
+UNION ALL SELECT 'flight_activity', count(*), count(*) FROM flight_activity"""
+
+EXPORT_STATEMENT_PARTITIONED_SQL = STATEMENT + """
+SELECT year, month, count(*) AS rows FROM member_month_statement GROUP BY year, month"""
+
+LOYALTY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in [
+        ("avg_clv_by_gender", A.AVG_CLV_BY_GENDER_SQL),
+        ("avg_clv_by_education", A.AVG_CLV_BY_EDUCATION_SQL),
+        ("avg_clv_over_years", A.AVG_CLV_OVER_YEARS_SQL),
+        ("salary_vs_clv", A.SALARY_VS_CLV_SQL),
+        ("avg_clv_by_marital_status", A.AVG_CLV_BY_MARITAL_STATUS_SQL),
+        ("points_over_time", A.POINTS_OVER_TIME_SQL),
+        ("correlation_matrix", A.CORRELATION_MATRIX_SQL),
+        ("customer_distribution_by_province", A.CUSTOMER_DISTRIBUTION_BY_PROVINCE_SQL),
+        ("total_flights_per_year", A.TOTAL_FLIGHTS_PER_YEAR_SQL),
+        ("points_redeemed_vs_accumulated", A.POINTS_REDEEMED_VS_ACCUMULATED_SQL),
+    ]
+)
