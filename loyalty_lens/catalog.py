@@ -371,3 +371,13 @@ def scan_flight_activity_csv(spark: SparkSession, folder: str) -> DataFrame:
     raw = load_raw(spark, folder)
     path = os.path.join(work_folder(spark, "scan_flight_activity_csv"), "customer_flight_activity.csv")
     return J.csv_scan(spark, raw.activity, ACTIVITY_NAMES, clean_activity, path)
+
+
+# Queries of our own.
+
+def member_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return M.member_tier_migration(load_data(spark, folder).members)
+
+
+def province_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return Qj.province_variants(load_raw(spark, folder).members)

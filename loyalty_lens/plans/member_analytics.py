@@ -487,3 +487,33 @@ SELECT loyalty_number, extracted_at AS valid_from,
        lead(extracted_at) OVER (PARTITION BY loyalty_number ORDER BY extracted_at) IS NULL AS is_current,
        province, loyalty_card, customer_lifetime_value, cancellation_year, cancellation_month
 FROM versions"""
+
+
+def member_tier_migration(members: DataFrame) -> DataFrame:
+    """Card-tier moves between a member's consecutive extracts.
+
+    One row per (from_card, to_card), NULL a tier of its own, counting the
+    consecutive pairs of distinct extracts (transitions, same tier included)
+    and the members making them. The window is per member, one row per extract.
+    """
+    versions = members.select(KEY, "extracted_at", "loyalty_card").dropDuplicates([KEY, "extracted_at"])
+    w = Window.partitionBy(KEY).orderBy("extracted_at")
+    pairs = versions.select(
+        KEY,
+        F.lag("loyalty_card").over(w).alias("from_card"),
+        F.col("loyalty_card").alias("to_card"),
+        F.row_number().over(w).alias("_n"),
+    ).where(F.col("_n") > 1)
+    return pairs.groupBy("from_card", "to_card").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct(KEY).alias("members")
+    )
+
+
+MEMBER_TIER_MIGRATION_SQL = """
+WITH v AS (SELECT DISTINCT ON (loyalty_number, extracted_at) loyalty_number, extracted_at, loyalty_card
+           FROM loyalty_history),
+p AS (SELECT loyalty_number, lag(loyalty_card) OVER w AS from_card, loyalty_card AS to_card,
+             row_number() OVER w AS n
+      FROM v WINDOW w AS (PARTITION BY loyalty_number ORDER BY extracted_at))
+SELECT from_card, to_card, count(*) AS transitions, count(DISTINCT loyalty_number) AS members
+FROM p WHERE n > 1 GROUP BY from_card, to_card"""
