@@ -381,3 +381,7 @@ def member_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_variants(spark: SparkSession, folder: str) -> DataFrame:
     return Qj.province_variants(load_raw(spark, folder).members)
+
+
+def members_by_canonical_province(spark: SparkSession, folder: str) -> DataFrame:
+    return Qj.members_by_canonical_province(load_raw(spark, folder).members)
