@@ -29,7 +29,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("loyalty_lens report").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("loyalty_lens report")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     raw = read_csv_inputs(spark, args.input) if args.format == "csv" else load_raw(spark, args.input)
     work = args.work or work_folder(spark, "loyalty_report")
     for row in run_report(spark, raw, args.output, work).collect():
