@@ -61,74 +61,91 @@ def complete_measure_rows(spark: SparkSession, folder: str) -> DataFrame:
 # The ten analyses.
 
 def avg_clv_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lifetime value per gender text over the joined rows."""
     return A.avg_clv_by_gender(load_data(spark, folder))
 
 
 def avg_clv_by_education(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lifetime value per education level over the joined rows, highest first."""
     return A.avg_clv_by_education(load_data(spark, folder))
 
 
 def avg_clv_over_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lifetime value per enrollment-year cohort over the joined rows, oldest first."""
     return A.avg_clv_over_years(load_data(spark, folder))
 
 
 def salary_vs_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """(salary, lifetime value) of every joined row with a known salary and a value above 0."""
     return A.salary_vs_clv(load_data(spark, folder))
 
 
 def avg_clv_by_marital_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lifetime value per marital status over the joined rows."""
     return A.avg_clv_by_marital_status(load_data(spark, folder))
 
 
 def points_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Points earned and redeemed per activity year and month, in time order."""
     return A.points_over_time(load_data(spark, folder))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations of the seven measures over complete joined rows."""
     return A.correlation_matrix(load_data(spark, folder))
 
 
 def customer_distribution_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined rows per province text, largest first."""
     return A.customer_distribution_by_province(load_data(spark, folder))
 
 
 def total_flights_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Total flights per activity year, oldest first."""
     return A.total_flights_per_year(load_data(spark, folder))
 
 
 def points_redeemed_vs_accumulated(spark: SparkSession, folder: str) -> DataFrame:
+    """Points earned and redeemed per member over the joined rows."""
     return A.points_redeemed_vs_accumulated(load_data(spark, folder))
 
 
 # Chart data.
 
 def clv_bar_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked bars of the three lifetime-value averages and the province counts."""
     return C.clv_bar_series(load_data(spark, folder))
 
 
 def line_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Line points of the cohort, yearly flights and monthly points charts."""
     return C.line_series(load_data(spark, folder))
 
 
 def scatter_density(spark: SparkSession, folder: str) -> DataFrame:
+    """50 x 50 count grids of the two scatter analyses."""
     return C.scatter_charts(load_data(spark, folder))
 
 
 def correlation_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation matrix as 49 cells with two-decimal labels."""
     return C.correlation_heatmap_cells(load_data(spark, folder))
 
 
 def monthly_points_dated(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly points with the first day of each month as a date."""
     return C.monthly_points_dated(load_data(spark, folder))
 
 
 # Member grain.
 
 def members_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct members per province of their latest line."""
     return M.members_by_province(load_data(spark, folder).members)
 
 
 def member_grain_clv_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Members and mean lifetime value per value of five demographic dimensions."""
     return M.member_grain_clv_summary(load_data(spark, folder).members)
 
 
@@ -138,52 +155,63 @@ def current_member_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cancelled members per enrollment year and card tier."""
     return M.cancellation_rate_by_cohort(load_data(spark, folder).members)
 
 
 def salary_band_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, mean salary and mean lifetime value per 20,000 salary band."""
     return M.salary_band_clv(load_data(spark, folder).members)
 
 
 def enrollment_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollments per enrollment month and type, with each month's share of its type."""
     return M.enrollment_seasonality(load_data(spark, folder).members)
 
 
 def members_without_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Members that no activity row carries."""
     d = load_data(spark, folder)
     return M.members_without_activity(d.members, d.activity)
 
 
 def orphan_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity under loyalty numbers that no member line has, per number."""
     d = load_data(spark, folder)
     return M.orphan_activity(d.activity, d.members)
 
 
 def flights_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, distance and rows per calendar quarter, months mapped by the calendar."""
     d = load_data(spark, folder)
     return M.flights_per_quarter(d.activity, d.calendar)
 
 
 def activity_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty busiest accounts and their share of rows and flights."""
     return M.activity_concentration(load_data(spark, folder).activity)
 
 
 def companion_share_by_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of flights booked with companions per card tier."""
     d = load_data(spark, folder)
     return M.companion_share_by_card(d.members, d.activity)
 
 
 def redemption_value_per_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollar cost per redeemed point per activity month."""
     return M.redemption_value_per_point(load_data(spark, folder).activity)
 
 
 # Settled statement and what reads it.
 
 def dedupe_flight_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct activity row."""
     return dedupe_activity(load_data(spark, folder).activity)
 
 
 def member_month_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Settled totals per account and month: repeats removed, restatements applied."""
     return _statement(load_data(spark, folder).activity)
 
 
@@ -193,59 +221,72 @@ def _stmt(spark: SparkSession, folder: str):
 
 
 def member_points_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Running points balance per account and month."""
     return S.member_points_balance(_stmt(spark, folder)[1])
 
 
 def points_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Points earned per month with the change from the previous calendar month."""
     return S.points_month_over_month(_stmt(spark, folder)[1])
 
 
 def rolling_three_month_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per account over the current and two previous calendar months."""
     return S.rolling_three_month_flights(_stmt(spark, folder)[1])
 
 
 def top_members_by_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts earning the most points in each activity year."""
     return S.top_members_by_points(_stmt(spark, folder)[1])
 
 
 def flights_pivot_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Total flights as a year by month grid."""
     return S.flights_pivot_year_month(_stmt(spark, folder)[1])
 
 
 def outstanding_points_liability(spark: SparkSession, folder: str) -> DataFrame:
+    """Points earned, redeemed and outstanding at the end of each month."""
     return S.outstanding_points_liability(_stmt(spark, folder)[1])
 
 
 def activity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Account-months whose points lie more than four deviations from the account mean."""
     return S.activity_anomalies(_stmt(spark, folder)[1])
 
 
 def enrollment_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each enrollment cohort that flew in each statement month."""
     d, stmt = _stmt(spark, folder)
     return M.enrollment_cohort_retention(d.members, stmt)
 
 
 def redemption_rate_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Points earned, redeemed and their ratio per province of residence."""
     d, stmt = _stmt(spark, folder)
     return M.redemption_rate_by_province(d.members, stmt)
 
 
 def points_rollup_province_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Points by province and year with province, year and overall subtotals."""
     d, stmt = _stmt(spark, folder)
     return M.points_rollup_province_year(d.members, stmt)
 
 
 def clv_decile_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal member groups by lifetime value with their mean flights."""
     d, stmt = _stmt(spark, folder)
     return M.clv_decile_activity(d.members, stmt)
 
 
 def distance_per_flight_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, distance and km per flight per province of residence."""
     d, stmt = _stmt(spark, folder)
     return M.distance_per_flight_by_province(d.members, stmt)
 
 
 def member_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member: active months, flights, points and months since last active."""
     d, stmt = _stmt(spark, folder)
     return M.member_engagement_profile(d.members, stmt)
 
@@ -254,18 +295,22 @@ def member_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_members_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct accounts that flew per activity month."""
     return X.approx_active_members_per_month(load_data(spark, folder).activity)
 
 
 def approx_clv_quantiles_by_education(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate lifetime-value quartiles and 90th percentile per education level."""
     return X.approx_clv_quantiles_by_education(load_data(spark, folder).members)
 
 
 def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts holding at least one percent of the activity rows."""
     return X.heavy_hitter_accounts(load_data(spark, folder).activity)
 
 
 def sample_members_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable one percent sample of current members."""
     return X.sample_members_by_province(load_data(spark, folder).members)
 
 
@@ -278,32 +323,39 @@ def loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the member_activity and calendar views; return their row counts."""
     return J.register_views(load_data(spark, folder))
 
 
 def correlation_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the correlation matrix as one labelled CSV file and read it back."""
     work = work_folder(spark, "correlation_matrix_export")
     return J.export_correlation_matrix(spark, load_data(spark, folder), os.path.join(work, "correlation_matrix.csv"))
 
 
 def csv_round_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Round-trip the three raw tables through header CSV and count matching rows."""
     return J.csv_round_trip(spark, load_raw(spark, folder), work_folder(spark, "csv_round_trip_ingest"))
 
 
 def export_statement_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the statement partitioned by year and month; rows per written partition."""
     path = os.path.join(work_folder(spark, "export_statement_partitioned"), "statement")
     return J.export_statement_partitioned(spark, load_data(spark, folder).activity, path)
 
 
 def activity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate activity rows; return the quarantined rows with their first broken rule."""
     return Qj.quarantine_activity(spark, load_raw(spark, folder), work_folder(spark, "activity_quarantine"))
 
 
 def member_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate member lines; return the quarantined lines with their first broken rule."""
     return Qj.quarantine_members(spark, load_raw(spark, folder), work_folder(spark, "member_quarantine"))
 
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing each data check of the three raw tables."""
     return Qj.data_quality_summary(load_raw(spark, folder))
 
 
@@ -314,11 +366,13 @@ def current_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """The versioned member history with validity periods."""
     table = os.path.join(work_folder(spark, "member_history_scd2"), "member_history")
     return T.merge_member_history(spark, table, load_data(spark, folder).members)
 
 
 def incremental_activity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge activity load files, in load order, into the member-month table."""
     table_dir = work_folder(spark, "incremental_activity_merge")
     return T.incremental_activity_merge(spark, load_data(spark, folder).activity, table_dir)
 
@@ -326,18 +380,21 @@ def incremental_activity_merge(spark: SparkSession, folder: str) -> DataFrame:
 # Models.
 
 def member_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Five behaviour segments of members by flights, points and lifetime value."""
     d, stmt = _stmt(spark, folder)
     model = os.path.join(work_folder(spark, "member_segments_kmeans"), "model")
     return ML.kmeans_segments(ML.segment_features(d.members, stmt), model_path=model)
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that an eligible member cancels in 2018."""
     d, stmt = _stmt(spark, folder)
     model = os.path.join(work_folder(spark, "churn_propensity_model"), "model")
     return ML.churn_propensity(d.members, stmt, model_path=model)
 
 
 def clv_regression_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted lifetime value per member with a present raw value."""
     raw = load_raw(spark, folder)
     members = clean_members(
         raw.members.withColumn("raw_customer_lifetime_value", F.col("customer_lifetime_value")),
@@ -349,6 +406,7 @@ def clv_regression_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promotion_uplift_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per member-month of 2018 enrollment types against standard enrollments."""
     d, stmt = _stmt(spark, folder)
     return ML.promotion_uplift(d.members, stmt)
 
@@ -356,18 +414,21 @@ def promotion_uplift_estimate(spark: SparkSession, folder: str) -> DataFrame:
 # CSV scans: each raw table received as header CSV, read by header name and cleaned.
 
 def scan_calendar_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar received as header CSV, read by header name and cleaned."""
     raw = load_raw(spark, folder)
     path = os.path.join(work_folder(spark, "scan_calendar_csv"), "calendar.csv")
     return J.csv_scan(spark, raw.calendar, CALENDAR_COLUMNS, clean_calendar_text, path)
 
 
 def scan_loyalty_history_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The member extract received as header CSV, read by header name and cleaned."""
     raw = load_raw(spark, folder)
     path = os.path.join(work_folder(spark, "scan_loyalty_history_csv"), "customer_loyalty_history.csv")
     return J.csv_scan(spark, raw.members, MEMBER_NAMES, clean_members, path)
 
 
 def scan_flight_activity_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity received as header CSV, read by header name and cleaned."""
     raw = load_raw(spark, folder)
     path = os.path.join(work_folder(spark, "scan_flight_activity_csv"), "customer_flight_activity.csv")
     return J.csv_scan(spark, raw.activity, ACTIVITY_NAMES, clean_activity, path)
@@ -376,12 +437,15 @@ def scan_flight_activity_csv(spark: SparkSession, folder: str) -> DataFrame:
 # Queries of our own.
 
 def member_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Card-tier moves between each member's consecutive extracts."""
     return M.member_tier_migration(load_data(spark, folder).members)
 
 
 def province_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw province spellings with their canonical spelling and line counts."""
     return Qj.province_variants(load_raw(spark, folder).members)
 
 
 def members_by_canonical_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct members per canonical province spelling."""
     return Qj.members_by_canonical_province(load_raw(spark, folder).members)
