@@ -163,6 +163,11 @@ def points_redeemed_vs_accumulated(data: LoyaltyData) -> DataFrame:
     )
 
 
+# Shorter names for three of the analyses.
+customers_by_province = customer_distribution_by_province
+flights_per_year = total_flights_per_year
+points_by_member = points_redeemed_vs_accumulated
+
 # Names of the ten analyses, in the programme's order.
 ANALYSES = [
     "avg_clv_by_gender",

@@ -67,45 +67,45 @@ def monthly_points_dated(data: LoyaltyData) -> DataFrame:
     )
 
 
+def line_points(
+    df: DataFrame, chart: str, values: list[str], x_year: str, x_month: str | None = None, x_date: str | None = None
+) -> DataFrame:
+    """Long-form line points of one chart: one row per series and time position.
+
+    ``values`` become the series (unpivoted, each as a double, NULL and NaN
+    kept); the time axis is ``x_year`` and optionally ``x_month``, with
+    ``x_date`` (day 1 of the month, or of January) computed when not given.
+    """
+    month = F.col(x_month) if x_month else F.lit(None).cast("int")
+    date = F.col(x_date) if x_date else month_start(x_year, month if x_month else F.lit(1))
+    framed = df.select(
+        F.col(x_year).cast("int").alias("x_year"),
+        month.cast("int").alias("x_month"),
+        date.alias("x_date"),
+        *[F.col(v).cast("double").alias(v) for v in values],
+    )
+    return framed.unpivot(["x_year", "x_month", "x_date"], values, "series", "value").select(
+        F.lit(chart).alias("chart"), "series", "x_year", "x_month", "x_date", "value"
+    )
+
+
 def line_series(data: LoyaltyData) -> DataFrame:
     """Line points of the yearly cohort, yearly flights and monthly points charts.
 
     Columns: chart, series, x_year, x_month, x_date, value. Points without a
     time position are left out.
     """
-    yearly_clv = A.avg_clv_over_years(data).select(
-        F.lit("avg_clv_over_years").alias("chart"),
-        F.lit("avg_clv").alias("series"),
-        F.col("enrollment_year").alias("x_year"),
-        F.lit(None).cast("int").alias("x_month"),
-        month_start("enrollment_year", F.lit(1)).alias("x_date"),
-        F.col("avg_clv").cast("double").alias("value"),
+    yearly_clv = line_points(
+        A.avg_clv_over_years(data), "avg_clv_over_years", ["avg_clv"], "enrollment_year"
     )
-    yearly_flights = A.total_flights_per_year(data).select(
-        F.lit("total_flights_per_year").alias("chart"),
-        F.lit("total_flights").alias("series"),
-        F.col("year").alias("x_year"),
-        F.lit(None).cast("int").alias("x_month"),
-        month_start("year", F.lit(1)).alias("x_date"),
-        F.col("total_flights").cast("double").alias("value"),
-    )
-    monthly = (
-        monthly_points_dated(data)
-        .where(F.col("month_start").isNotNull())
-        .unpivot(
-            ["year", "month", "month_start"],
-            ["total_points_accumulated", "total_points_redeemed"],
-            "series",
-            "value",
-        )
-        .select(
-            F.lit("points_over_time").alias("chart"),
-            "series",
-            F.col("year").alias("x_year"),
-            F.col("month").alias("x_month"),
-            F.col("month_start").alias("x_date"),
-            F.col("value").cast("double").alias("value"),
-        )
+    yearly_flights = line_points(A.total_flights_per_year(data), "total_flights_per_year", ["total_flights"], "year")
+    monthly = line_points(
+        monthly_points_dated(data).where(F.col("month_start").isNotNull()),
+        "points_over_time",
+        ["total_points_accumulated", "total_points_redeemed"],
+        "year",
+        "month",
+        "month_start",
     )
     return yearly_clv.unionByName(yearly_flights).unionByName(monthly).where(F.col("x_year").isNotNull())
 
