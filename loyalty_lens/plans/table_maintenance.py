@@ -10,6 +10,7 @@ overwrite instead, touching only the partitions a batch changes.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -105,6 +106,18 @@ def merge_member_history(spark: SparkSession, table_dir: str, members: DataFrame
 
 # Incremental merge of activity load files into the member-month table.
 
+def _partition_months(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
+    """The (year, month) partitions written under ``folder``, from the folder names."""
+    months = []
+    for year in subfolders(spark, folder):
+        if not year.startswith("year="):
+            continue
+        for month in subfolders(spark, os.path.join(folder, year)):
+            if month.startswith("month="):
+                months.append((int(year.split("=", 1)[1]), int(month.split("=", 1)[1])))
+    return months
+
+
 def plan_batches(activity: DataFrame, files_per_wave: int, batch_column: str = "source_file") -> DataFrame:
     """Number the load files in order of their latest load time (ties by name) and group
     consecutive files into waves of ``files_per_wave``: (source_file, batch, wave)."""
@@ -157,15 +170,19 @@ def incremental_activity_merge(
         partials.write.mode("overwrite").partitionBy("year", "month").parquet(
             os.path.join(ledger_dir, f"wave={wave_id}")
         )
-        touched = spark.read.parquet(os.path.join(ledger_dir, f"wave={wave_id}")).select("year", "month").distinct()
-        ledger = spark.read.parquet(ledger_dir).drop("wave").join(touched, ["year", "month"], "left_semi").distinct()
-        (
-            settle_partials(combine_partials(ledger.drop("source_file")))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(table_path)
-        )
+        # The months a wave touches are its partition folders (bounded by the
+        # calendar); as a literal filter they prune the ledger at planning time.
+        months = _partition_months(spark, os.path.join(ledger_dir, f"wave={wave_id}"))
+        if months:
+            in_touched = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
+            ledger = spark.read.parquet(ledger_dir).where(in_touched).drop("wave").distinct()
+            (
+                settle_partials(combine_partials(ledger.drop("source_file")))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("year", "month")
+                .parquet(table_path)
+            )
         rows.select("source_file").distinct().write.mode("overwrite").parquet(
             os.path.join(applied_dir, f"wave={wave_id}")
         )
