@@ -14,8 +14,7 @@ only acts as a weight or a per-member total:
   ``member_activity`` union join, pruned to the columns they read.
 
 ``grain="member"`` runs the same operator once per member at its latest
-extract line instead, which is what "customers" means in the programme's
-description.
+extract line instead, for readers who want each customer counted once.
 """
 
 from __future__ import annotations
