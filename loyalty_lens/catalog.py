@@ -449,3 +449,9 @@ def province_variants(spark: SparkSession, folder: str) -> DataFrame:
 def members_by_canonical_province(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct members per canonical province spelling."""
     return Qj.members_by_canonical_province(load_raw(spark, folder).members)
+
+
+def points_liability_by_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Outstanding points per card tier of the account's latest member line."""
+    d, stmt = _stmt(spark, folder)
+    return M.points_liability_by_card(d.members, stmt)

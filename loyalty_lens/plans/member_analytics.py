@@ -517,3 +517,39 @@ p AS (SELECT loyalty_number, lag(loyalty_card) OVER w AS from_card, loyalty_card
       FROM v WINDOW w AS (PARTITION BY loyalty_number ORDER BY extracted_at))
 SELECT from_card, to_card, count(*) AS transitions, count(DISTINCT loyalty_number) AS members
 FROM p WHERE n > 1 GROUP BY from_card, to_card"""
+
+
+def points_liability_by_card(members: DataFrame, stmt: DataFrame) -> DataFrame:
+    """Outstanding points (earned minus redeemed over the whole statement) per card tier.
+
+    Accounts are matched to the card of their latest member line; accounts
+    without a member line are reported under the tier 'no member line' so
+    the total still equals the programme-wide liability. Missing points count as 0.
+    """
+    per_account = stmt.groupBy(KEY).agg(
+        F.sum(zero_if_missing("points_accumulated")).alias("earned"),
+        F.sum(zero_if_missing("points_redeemed")).alias("redeemed"),
+    )
+    cards = _current_with(members, "loyalty_card").withColumn("_member", F.lit(True))
+    joined = per_account.join(cards, KEY, "left")
+    tier = F.when(F.col("_member").isNull(), F.lit("no member line")).otherwise(F.col("loyalty_card"))
+    return (
+        joined.groupBy(tier.alias("loyalty_card"))
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("earned").alias("earned"),
+            F.sum("redeemed").alias("redeemed"),
+        )
+        .withColumn("outstanding", F.col("earned") - F.col("redeemed"))
+    )
+
+
+POINTS_LIABILITY_BY_CARD_SQL = STATEMENT_AND_MEMBERS + f""",
+per_account AS (SELECT loyalty_number, sum({_ZERO.format(c='points_accumulated')}) AS earned,
+                       sum({_ZERO.format(c='points_redeemed')}) AS redeemed
+                FROM member_month_statement GROUP BY loyalty_number)
+SELECT CASE WHEN c.loyalty_number IS NULL THEN 'no member line' ELSE c.loyalty_card END AS loyalty_card,
+       count(*) AS accounts, sum(p.earned) AS earned, sum(p.redeemed) AS redeemed,
+       sum(p.earned) - sum(p.redeemed) AS outstanding
+FROM per_account p LEFT JOIN current_members c USING (loyalty_number)
+GROUP BY 1"""

@@ -89,3 +89,14 @@ def test_grains_agree_with_one_row_per_member(spark, data):
         assert len(a) == len(b)
         for x, y in zip(a, b):
             assert x[0] == y[0] and (x[1] == y[1] or math.isclose(x[1], y[1], rel_tol=1e-12))
+
+
+def test_liability_by_card_adds_up_to_the_programme_liability(data):
+    from loyalty_lens.operators.settlement import member_month_statement
+    from loyalty_lens.plans.member_analytics import points_liability_by_card
+    from loyalty_lens.plans.statement_analytics import outstanding_points_liability
+
+    stmt = member_month_statement(data.activity)
+    by_card = sum(r["outstanding"] for r in points_liability_by_card(data.members, stmt).collect())
+    last = outstanding_points_liability(stmt).collect()[-1]["outstanding"]
+    assert math.isclose(by_card, last, rel_tol=1e-12)
