@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from loyalty_lens.model import load_data, load_raw
 from loyalty_lens.operators.cleaning import clean_activity, clean_members
 from loyalty_lens.operators.cleaning import clean_calendar as clean_calendar_text
-from loyalty_lens.schemas import ACTIVITY_NAMES, CALENDAR_COLUMNS, MEMBER_NAMES
-from loyalty_lens.plans import jobs as J
-from loyalty_lens.plans import models as ML
-from loyalty_lens.plans import quality_jobs as Qj
-from loyalty_lens.plans import table_maintenance as T
-from loyalty_lens.session import work_folder
-from loyalty_lens.operators.settlement import dedupe_activity, member_month_statement as _statement
+from loyalty_lens.operators.members import latest_lines
+from loyalty_lens.operators.settlement import dedupe_activity
+from loyalty_lens.operators.settlement import member_month_statement as _statement
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans import approximate as X
 from loyalty_lens.plans import chart_data as C
+from loyalty_lens.plans import jobs as J
 from loyalty_lens.plans import member_analytics as M
+from loyalty_lens.plans import models as ML
+from loyalty_lens.plans import quality_jobs as Qj
 from loyalty_lens.plans import statement_analytics as S
-from loyalty_lens.operators.members import latest_lines
+from loyalty_lens.plans import table_maintenance as T
+from loyalty_lens.schemas import ACTIVITY_NAMES, CALENDAR_COLUMNS, MEMBER_NAMES
+from loyalty_lens.session import work_folder
 
 
 # The cleaned tables and the join.
