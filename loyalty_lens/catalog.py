@@ -54,6 +54,16 @@ def member_activity(spark: SparkSession, folder: str) -> DataFrame:
     return A.joined(load_data(spark, folder))
 
 
+def joined_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven measures of every joined row."""
+    return A.joined_measures(load_data(spark, folder))
+
+
+def rows_with_enrollment_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined rows with a known enrollment year: number, year and lifetime value."""
+    return A.rows_with_enrollment_year(load_data(spark, folder))
+
+
 def complete_measure_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The seven measures of complete joined rows."""
     return A.complete_measure_rows(load_data(spark, folder))

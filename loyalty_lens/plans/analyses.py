@@ -279,3 +279,26 @@ def _correlation_sql(columns: list[str]) -> str:
 
 
 CORRELATION_MATRIX_SQL = _correlation_sql(MEASURES)
+
+
+def joined_measures(data: LoyaltyData, columns: list[str] = MEASURES) -> DataFrame:
+    """The seven measures of every joined row, before any completeness filter."""
+    return select_measures(joined(data), columns)
+
+
+def rows_with_enrollment_year(data: LoyaltyData) -> DataFrame:
+    """Loyalty number, enrollment year and value of the joined rows whose cleaned year is known."""
+    rows = data.joined if data.joined is not None else member_activity(
+        data.members.select(KEY, "enrollment_year", CLV), data.activity.select(KEY)
+    )
+    return where_present(rows, "enrollment_year").select(KEY, "enrollment_year", CLV)
+
+
+JOINED_MEASURES_SQL = BASE + """
+SELECT salary, customer_lifetime_value, total_flights, distance, points_accumulated, points_redeemed,
+       dollar_cost_points_redeemed
+FROM member_activity"""
+
+ROWS_WITH_ENROLLMENT_YEAR_SQL = BASE + """
+SELECT loyalty_number, enrollment_year, customer_lifetime_value FROM member_activity
+WHERE enrollment_year IS NOT NULL"""
