@@ -28,6 +28,13 @@ def activity_keys(activity: DataFrame, key: str = KEY) -> DataFrame:
     return activity.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def matched_activity(members: DataFrame, activity: DataFrame, key: str = KEY) -> DataFrame:
+    """The inner part of ``member_activity``: only pairs with a matching activity row."""
+    member_cols = [c for c in members.columns if c != key]
+    activity_cols = [c for c in activity.columns if c != key]
+    return members.join(activity, key, "inner").select(key, *member_cols, *activity_cols)
+
+
 def member_activity(members: DataFrame, activity: DataFrame, key: str = KEY) -> DataFrame:
     """Left outer equi-join of member lines to activity rows on ``key``.
 
@@ -37,22 +44,12 @@ def member_activity(members: DataFrame, activity: DataFrame, key: str = KEY) ->
     """
     member_cols = [c for c in members.columns if c != key]
     activity_fields = [f for f in activity.schema.fields if f.name != key]
-    matched = members.join(activity, key, "inner").select(
-        key, *member_cols, *[f.name for f in activity_fields]
-    )
     unmatched = members.join(activity_keys(activity, key), key, "left_anti").select(
         key,
         *member_cols,
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in activity_fields],
     )
-    return matched.unionByName(unmatched)
-
-
-def matched_activity(members: DataFrame, activity: DataFrame, key: str = KEY) -> DataFrame:
-    """The inner part of ``member_activity``: only pairs with a matching activity row."""
-    member_cols = [c for c in members.columns if c != key]
-    activity_cols = [c for c in activity.columns if c != key]
-    return members.join(activity, key, "inner").select(key, *member_cols, *activity_cols)
+    return matched_activity(members, activity, key).unionByName(unmatched)
 
 
 def activity_counts(activity: DataFrame, key: str = KEY, name: str = "activity_rows") -> DataFrame:
