@@ -56,3 +56,15 @@ def test_csv_keeps_spaces_and_matches_header_names(spark):
     back = read_text_csv(spark, path, ["a", "b", "c"]).collect()
     # Outer spaces survive; an empty string, like NULL, comes back as NULL.
     assert sorted(tuple(r) for r in back) == sorted([("Ontario ", None, "Québec"), (" x", "1", None)])
+
+
+def test_inferred_and_text_reads_clean_alike(spark, sf_small):
+    from loyalty_lens.model import load_raw
+    from loyalty_lens.operators.cleaning import clean_activity
+    from loyalty_lens.sources.csv import read_activity, write_table_csv
+
+    path = os.path.join(tempfile.mkdtemp(prefix="loyalty-csv-"), "activity.csv")
+    write_table_csv(load_raw(spark, sf_small).activity, path)
+    as_text = clean_activity(read_activity(spark, path))
+    inferred = clean_activity(read_activity(spark, path, infer=True))
+    assert as_text.exceptAll(inferred).count() == 0 and inferred.exceptAll(as_text).count() == 0
