@@ -3,11 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loyalty_lens.llm.fingerprints import fingerprint_documents
+from loyalty_lens.llm.mixing import mix_sources
 from loyalty_lens.llm.near_duplicates import near_duplicate_groups
+from loyalty_lens.llm.packing import pack_documents
+from loyalty_lens.llm.quality_rules import judge_documents
+from loyalty_lens.llm.secret_ledger import secrets_by_document
+from loyalty_lens.session import work_folder
 from loyalty_lens.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether the risk-controlled rules keep it."""
+    return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document, scanned once per distinct content in a new ledger."""
+    return secrets_by_document(read_table(spark, folder, "documents"), work_folder(spark, "secret_ledger"), "first")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(read_table(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens"
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    return mix_sources(read_table(spark, folder, "documents"))
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprint_documents(read_table(spark, folder, "documents"))
