@@ -9,8 +9,10 @@ its own documents while they stream by; no document moves between machines.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,10 @@ MOST_PIECES = 128
 WAITING = 256
 END_TOKEN = 1
 #: Distinct words whose tokens a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+
+#: How a byte-level BPE vocabulary of this kind splits text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: UTF-8 beginnings of the white space outside ASCII, by their last-but-one bytes.
 _WIDE_SPACE_LEADS = ((0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80))
@@ -48,29 +53,52 @@ def _word_cuts(chunk: Chunk) -> Words:
 
 
 class WordTokens:
-    """Token ids of texts, asking the tokenizer once for each distinct word."""
+    """Token ids of texts, asking the tokenizer once for each distinct word.
+
+    ``ranks`` are the lines of a byte-level vocabulary: a token in base64 and its id.
+    """
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: bytes):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        tokens = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
+        self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.token_bytes[list(tokens.values())] = [len(token) for token in tokens]
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, chunk: Chunk, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
-        texts = [chunk.data[b:e].tobytes().decode("utf-8", "replace") for b, e in zip(begin, end, strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        start = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(length.sum()))])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.start, self.length = np.concatenate([self.start, start])[order], np.concatenate([self.length, length])[order]
+    def _tokens(self, data: np.ndarray) -> np.ndarray:
+        return np.array(self.tokenizer.encode_ordinary(data.tobytes().decode("utf-8", "replace")), np.uint32)
+
+    def _learn(self, chunk: Chunk, words: Words, new: np.ndarray, hashes: np.ndarray) -> None:
+        """Remember the ids of some words of the chunk. ``hashes`` ascends.
+
+        Words from within a text can be tokenized in one go, one after another; the
+        tokens' lengths in bytes tell where each word's tokens begin. A text's first
+        and last word may lack the white space that keeps neighbours apart.
+        """
+        inner = np.zeros(len(new), bool)
+        middle = (new > 0) & (new < len(words.row) - 1)
+        at = new[middle]
+        inner[middle] = (words.row[at - 1] == words.row[at]) & (words.row[at + 1] == words.row[at])
+        size = words.end[new] - words.begin[new]
+        length = np.zeros(len(new), np.int64)
+        ends = np.cumsum(size[inner])
+        joined = chunk.data[np.repeat(words.begin[new[inner]] - ends + size[inner], size[inner]) + np.arange(ends[-1] if len(ends) else 0)]
+        ids = self._tokens(joined)
+        length[inner] = np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "right"), prepend=0)
+        alone = [self._tokens(chunk.data[words.begin[k] : words.end[k]]) for k in new[~inner]]
+        length[~inner] = [len(x) for x in alone]
+        start = np.zeros(len(new), np.int64)
+        for some, offset in ((inner, len(self.ids)), (~inner, len(self.ids) + len(ids))):
+            start[some] = offset + np.cumsum(length[some]) - length[some]
+        self.ids = np.concatenate([self.ids, ids, *alone])
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.start, self.length = (np.insert(a, place, b) for a, b in ((self.known, hashes), (self.start, start), (self.length, length)))
 
     def encode(self, chunk: Chunk) -> list[np.ndarray]:
         """The ids of each text of a chunk."""
@@ -84,7 +112,7 @@ class WordTokens:
         new = np.ones(len(distinct), bool)
         new[at < len(self.known)] = self.known[at[at < len(self.known)]] != distinct[at < len(self.known)]
         if new.any():
-            self._learn(chunk, words.begin[first[new]], words.end[first[new]], distinct[new])
+            self._learn(chunk, words, first[new], distinct[new])
             at = np.searchsorted(self.known, distinct)
         start, length = self.start[at][which], self.length[at][which]
         ends = np.cumsum(length)
@@ -93,6 +121,12 @@ class WordTokens:
         return np.split(ids, np.cumsum(sizes)[:-1])
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> WordTokens:
+    """One encoder for all tasks of a worker."""
+    return WordTokens(ranks)
+
+
 class Packer:
     """Fills one sequence after another from the waiting documents.
 
@@ -164,9 +198,9 @@ class Packer:
 _FIELDS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset", "token_bytes")
 
 
-def _pack_partition(tokenizer_json: str, id_type: pa.DataType, limits: tuple[int, int, int]):
+def _pack_partition(ranks: bytes, id_type: pa.DataType, limits: tuple[int, int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rows = WordTokens(tokenizer_json), []
+        encoder, rows = _encoder(ranks), []
         first_sequence = TaskContext.get().partitionId() << 33
 
         def emit(document, start, length, loss, sequence, offset):
@@ -208,17 +242,17 @@ def pack_documents(
     one row per piece: doc_id, start, length, loss_tokens, doc_tokens (of the whole
     document), sequence_id, offset, and token_bytes (ids as little-endian 32-bit
     integers). Null texts are empty and still have their end token. Repeated rows
-    are packed each. The tokenizer file defaults to byte_bpe_50k.json in
-    TOKENIZER_DIR and is sent to the workers.
+    are packed each. The tokenizer file defaults to byte_bpe_50k.tiktoken
+    in TOKENIZER_DIR and is sent to the workers.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer_json = file.read()
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
     prompt = F.col("prompt").cast("string") if "prompt" in documents.columns else F.lit(None).cast("string")
     source = documents.select("doc_id", prompt.alias("prompt"), "text")
     id_type = source.schema["doc_id"].dataType.simpleString()
     arrow_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
     limits = (sequence_tokens, most_pieces, most_loss_tokens or sequence_tokens)
     return source.mapInArrow(
-        _pack_partition(tokenizer_json, arrow_type, limits),
+        _pack_partition(ranks, arrow_type, limits),
         f"doc_id {id_type}, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_bytes binary",
     )
