@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number written in plain digits: optional sign, digits, optional fraction.
+# A number as exports write it, an exponent included.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A calendar day written with zero padding, such as 2016-02-09.
 PADDED_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -41,14 +43,15 @@ def as_double(c: Column | str) -> Column:
     return decimal_text(c).try_cast("double")
 
 
-def as_integer(c: Column | str) -> Column:
-    """Text or number to a 32-bit integer, the fraction cut off toward zero.
+def as_integer(c: Column | str, type_name: str = "int") -> Column:
+    """Text or number to an integer, the fraction cut off toward zero.
 
-    Goes through double so that '2016.0' gives 2016; NaN, infinities and
-    values outside the int range give NULL.
+    '2016.0' gives 2016. Text that is no number ('2016d'), NaN, infinities and
+    values outside the type's range give NULL. Decimals keep all digits of a
+    long account number, which a double would not.
     """
-    d = _col(c).cast("string").try_cast("double")
-    return F.when(~F.isnan(d), d.try_cast("int"))
+    text = F.regexp_replace(_col(c).cast("string"), OUTER_SPACE_PATTERN, "")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,6)").try_cast(type_name))
 
 
 def default_if_null(c: Column | str, default) -> Column:
@@ -75,9 +78,9 @@ def zero_if_missing(c: Column | str) -> Column:
 
 
 def valid_period(year: Column | str, month: Column | str) -> Column:
-    """True when year and month are present and month lies in 1 to 12."""
+    """True when year and month are present and name a calendar month: years 1 to 9999, months 1 to 12."""
     year, month = _col(year), _col(month)
-    return year.isNotNull() & month.isNotNull() & month.between(1, 12)
+    return year.isNotNull() & month.isNotNull() & year.between(1, 9999) & month.between(1, 12)
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:

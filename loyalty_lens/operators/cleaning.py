@@ -9,25 +9,23 @@ collapses into its scan. The same functions type tables read from Parquet
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalty_lens.functions.columns import as_double, as_integer, default_if_null, parse_date
 from loyalty_lens.schemas import ACTIVITY_COLUMNS, CALENDAR_COLUMNS, MEMBER_COLUMNS
 
 
-def _typed(name: str, type_name: str):
+def _typed(df: DataFrame, name: str, type_name: str) -> Column:
+    """A column in its type. Integers that arrive as text may have a fraction, as '2017.0' does."""
     c = F.col(name)
     if type_name == "string":
         return c.cast("string").alias(name)
+    if type_name in ("int", "bigint") and df.schema[name].dataType.typeName() in ("string", "double", "float"):
+        return as_integer(name, type_name).alias(name)
     return c.try_cast(type_name).alias(name)
 
 
-def fill_missing_clv(df: DataFrame, default: float = 0.0, column: str = "customer_lifetime_value") -> DataFrame:
-    """Replace a NULL lifetime value by ``default``; NaN and negative values stay."""
-    return df.withColumn(column, default_if_null(F.col(column).try_cast("double"), float(default)))
-
-
 def clean_members(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Type the member extract.
 
@@ -39,23 +37,24 @@ def clean_members(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     exprs = []
     for name, type_name in MEMBER_COLUMNS:
         if name == "salary":
-            exprs.append(as_double(name).alias(name))
+            is_text = df.schema[name].dataType.typeName() == "string"
+            exprs.append((as_double(name) if is_text else F.col(name).try_cast("double")).alias(name))
         elif name == "enrollment_year":
             exprs.append(as_integer(name).alias(name))
         elif name == "customer_lifetime_value":
             exprs.append(default_if_null(F.col(name).try_cast("double"), 0.0).alias(name))
         else:
-            exprs.append(_typed(name, type_name))
+            exprs.append(_typed(df, name, type_name))
     return df.select(*exprs, *(extra or []))
 
 
-def clean_activity(df: DataFrame) -> DataFrame:
+def clean_activity(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Type the activity rows: periods and flight counts as int, measures as double.
 
     Values are not corrected: NULL, NaN, negative points and months outside
-    1 to 12 all stay.
+    1 to 12 all stay. ``extra`` names further columns to carry through unchanged.
     """
-    return df.select(*[_typed(name, type_name) for name, type_name in ACTIVITY_COLUMNS])
+    return df.select(*[_typed(df, name, type_name) for name, type_name in ACTIVITY_COLUMNS], *(extra or []))
 
 
 def clean_calendar(df: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ same members, whatever the partitioning.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ def approx_clv_quantiles_by_education(members: DataFrame, accuracy: int = 10000)
 
     ``accuracy`` bounds the rank error to members / accuracy; the count is exact.
     """
-    current = latest_lines(members).where(~F.isnan("customer_lifetime_value"))
+    current = latest_lines(members, columns=["education", "customer_lifetime_value"]).where(~F.isnan("customer_lifetime_value"))
     q = F.percentile_approx("customer_lifetime_value", QUANTILES, accuracy)
     return (
         current.groupBy("education")
@@ -46,35 +45,14 @@ def approx_clv_quantiles_by_education(members: DataFrame, accuracy: int = 10000)
     )
 
 
-def _local_candidates(min_share: float):
-    def find(batches):
-        counts = None
-        rows = 0
-        for batch in batches:
-            keys = batch[KEY].dropna()
-            rows += len(batch)
-            vc = keys.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        hot = counts[counts >= min_share * rows]
-        yield pd.DataFrame({KEY: hot.index.astype("int64")})
-
-    return find
-
-
 def heavy_hitter_accounts(activity: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Accounts holding at least ``min_share`` of the rows with a known number.
+    """Accounts holding at least ``min_share`` of the rows with a known number, with exact counts.
 
-    An account with that global share has at least that share of the rows in
-    some partition, so each partition proposes only its locally frequent
-    keys (at most 1 / min_share per partition). The candidates are then
-    counted exactly, which makes the reported counts exact as well.
+    One count per account, combined before the shuffle, so the pooled account is one row a task.
     """
-    keyed = activity.where(F.col(KEY).isNotNull()).select(KEY)
-    candidates = keyed.mapInPandas(_local_candidates(min_share), f"{KEY} bigint").distinct()
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    counts = keyed.join(candidates, KEY, "left_semi").groupBy(KEY).agg(F.count(F.lit(1)).alias("estimated_rows"))
+    keyed = activity.where(F.col(KEY).isNotNull())
+    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("estimated_rows"))
+    total = counts.select(F.sum("estimated_rows")).scalar()
     return counts.where(F.col("estimated_rows") >= F.lit(min_share) * total)
 
 
@@ -88,7 +66,7 @@ def sample_members_by_province(members: DataFrame, fraction: float = 0.01, seed:
     scale = 1 << 30
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(KEY)), F.lit(scale))
     return (
-        latest_lines(members)
+        latest_lines(members, columns=["province", "customer_lifetime_value"])
         .where(draw < F.lit(int(fraction * scale)))
         .select(KEY, "province", "customer_lifetime_value")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyalty_lens.functions.columns import month_index, present_number, valid_period, zero_if_missing
+from loyalty_lens.functions.columns import month_index, month_start, present_number, valid_period, zero_if_missing
 from loyalty_lens.operators.joins import activity_keys
 from loyalty_lens.operators.members import latest_lines
 from loyalty_lens.operators.ranking import equal_groups, global_row_number
@@ -24,7 +24,7 @@ DIMENSIONS = ["gender", "education", "marital_status", "loyalty_card", "enrollme
 
 def members_by_province(members: DataFrame) -> DataFrame:
     """Distinct members per province text of their latest line."""
-    return latest_lines(members).groupBy("province").agg(F.count(F.lit(1)).alias("members"))
+    return latest_lines(members, columns=["province"]).groupBy("province").agg(F.count(F.lit(1)).alias("members"))
 
 
 def member_grain_clv_summary(members: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def member_grain_clv_summary(members: DataFrame) -> DataFrame:
     One aggregation over grouping sets (one set per dimension), so the
     current members are read and shuffled once for all five dimensions.
     """
-    current = latest_lines(members).select(
+    current = latest_lines(members, columns=[*DIMENSIONS, "customer_lifetime_value"]).select(
         *[F.col(d).cast("string").alias(d) for d in DIMENSIONS], "customer_lifetime_value"
     )
     grouped = current.groupingSets([[d] for d in DIMENSIONS], *DIMENSIONS).agg(
@@ -52,7 +52,7 @@ def member_grain_clv_summary(members: DataFrame) -> DataFrame:
 
 
 def _current_with(members: DataFrame, *columns: str) -> DataFrame:
-    return latest_lines(members).select(KEY, *columns)
+    return latest_lines(members, columns=list(columns)).select(KEY, *columns)
 
 
 def enrollment_cohort_retention(members: DataFrame, stmt: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def redemption_value_per_point(activity: DataFrame) -> DataFrame:
 
 def enrollment_seasonality(members: DataFrame) -> DataFrame:
     """Enrollments per enrollment month and type, with each month's share of its type."""
-    counts = latest_lines(members).groupBy("enrollment_month", "enrollment_type").agg(
+    counts = latest_lines(members, columns=["enrollment_month", "enrollment_type"]).groupBy("enrollment_month", "enrollment_type").agg(
         F.count(F.lit(1)).alias("members")
     )
     # The window runs over the aggregated (month, type) rows only.
@@ -307,7 +307,7 @@ def flights_per_quarter(activity: DataFrame, calendar: DataFrame) -> DataFrame:
         .distinct()
     )
     rows = activity.where(valid_period("year", "month")).withColumn(
-        "_month_start", F.make_date("year", "month", F.lit(1))
+        "_month_start", month_start("year", "month")
     )
     return (
         rows.join(F.broadcast(month_map), "_month_start")

@@ -117,25 +117,20 @@ def outstanding_points_liability(stmt: DataFrame) -> DataFrame:
 def activity_anomalies(stmt: DataFrame, min_rows: int = 6, threshold: float = 4.0) -> DataFrame:
     """Account-months whose points lie more than ``threshold`` standard deviations from the account mean.
 
-    The test |x - mean| > t * sd is evaluated as (n x - S1)^2 > t^2 (n S2 - S1^2)
-    with S1 and S2 the account's sum and sum of squares: the same inequality
-    multiplied by n^2, free of the rounding of a square root and a division,
-    so a point lying exactly t deviations away is never reported by accident.
+    Mean and deviation come from Spark's merging aggregates, which stay exact for
+    large values that differ little; a sum of squares would cancel.
     """
     w = Window.partitionBy(KEY)
     x = zero_if_missing("points_accumulated")
     scored = stmt.select(KEY, "year", "month", x.alias("points")).select(
         "*",
         F.count(F.lit(1)).over(w).alias("_n"),
-        F.sum("points").over(w).alias("_s1"),
-        F.sum(F.col("points") * F.col("points")).over(w).alias("_s2"),
         F.avg("points").over(w).alias("account_mean"),
         F.stddev_pop("points").over(w).alias("account_sd"),
     )
-    spread = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
-    offset = F.col("_n") * F.col("points") - F.col("_s1")
+    distance = F.abs(F.col("points") - F.col("account_mean"))
     return scored.where(
-        (F.col("_n") >= min_rows) & (spread > 0) & (offset * offset > F.lit(threshold * threshold) * spread)
+        (F.col("_n") >= min_rows) & (F.col("account_sd") > 0) & (distance > F.lit(float(threshold)) * F.col("account_sd"))
     ).select(
         KEY,
         "year",

@@ -25,11 +25,17 @@ from loyalty_lens.operators.settlement import (
     unsettleable,
 )
 from loyalty_lens.schemas import KEY
-from loyalty_lens.sources.folders import committed, subfolders
+from loyalty_lens.sources.folders import committed, exists, subfolders
 
 VERSION_PREFIX = "v"
 
 
+STATEMENT_COLUMNS = [
+    KEY, "year", "month", "rows_used", "total_flights", "distance", "points_accumulated", "points_redeemed",
+    "dollar_cost_points_redeemed", "last_loaded_at",
+]
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest committed version of a versioned table, or None."""
     versions = [v for v in subfolders(spark, table_dir) if v.startswith(VERSION_PREFIX)]
@@ -186,15 +192,7 @@ def incremental_activity_merge(
         rows.select("source_file").distinct().write.mode("overwrite").parquet(
             os.path.join(applied_dir, f"wave={wave_id}")
         )
-    return spark.read.parquet(table_path).select(
-        KEY,
-        "year",
-        "month",
-        "rows_used",
-        "total_flights",
-        "distance",
-        "points_accumulated",
-        "points_redeemed",
-        "dollar_cost_points_redeemed",
-        "last_loaded_at",
-    )
+    if not exists(spark, table_path):
+        # No row was ever valid: an empty table of the same form.
+        return settle_partials(combine_partials(partial_statement(settleable(activity)))).where(F.lit(False)).select(*STATEMENT_COLUMNS)
+    return spark.read.parquet(table_path).select(*STATEMENT_COLUMNS)

@@ -1,17 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB reference runs."""
+"""Shared fixtures: data folders and one local Spark session."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("loyalty_history", "flight_activity", "calendar_days")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -53,52 +49,3 @@ def spark():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the raw tables of ``folder`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), round(v, 6) if isinstance(v, float) else v) for v in row)
-
-
-def rows_equal(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
-    """Assert two row lists match as multisets (or in order), floats within 1e-9."""
-    actual = [tuple(_norm(v) for v in r) for r in actual]
-    expected = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    if not ordered:
-        actual = sorted(actual, key=_sort_key)
-        expected = sorted(expected, key=_sort_key)
-    for i, (a, e) in enumerate(zip(actual, expected)):
-        assert len(a) == len(e), f"row {i}: {a} vs {e}"
-        assert all(_close(x, y) for x, y in zip(a, e)), f"row {i}: {a} != {e}"
-
-
-def assert_matches_sql(df, sql: str, folder: str, ordered: bool = False) -> None:
-    """Compare a Spark result with a DuckDB reference statement over the raw tables."""
-    expected = duck(folder).execute(sql).fetchall()
-    actual = [tuple(r) for r in df.collect()]
-    rows_equal(actual, expected, ordered)

@@ -7,7 +7,7 @@ import pytest
 from loyalty_lens import load_data
 from loyalty_lens.plans import analyses as A
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 
 CASES = [
     ("avg_clv_by_gender", A.AVG_CLV_BY_GENDER_SQL, False),

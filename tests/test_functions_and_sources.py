@@ -68,3 +68,13 @@ def test_inferred_and_text_reads_clean_alike(spark, sf_small):
     as_text = clean_activity(read_activity(spark, path))
     inferred = clean_activity(read_activity(spark, path, infer=True))
     assert as_text.exceptAll(inferred).count() == 0 and inferred.exceptAll(as_text).count() == 0
+
+
+def test_integers_written_with_a_fraction(spark):
+    from loyalty_lens.operators.cleaning import clean_activity
+    from loyalty_lens.schemas import ACTIVITY_NAMES
+
+    text = {name: "7.0" for name in ACTIVITY_NAMES} | {"year": " 2017.0 ", "month": "2d", "loaded_at": "2017-02-01", "total_flights": "many"}
+    df = spark.createDataFrame([tuple(text.values())], ", ".join(f"{n} string" for n in ACTIVITY_NAMES))
+    row = clean_activity(df).first()
+    assert (row.loyalty_number, row.year, row.month, row.flights_booked, row.total_flights) == (7, 2017, None, 7, None)

@@ -17,7 +17,7 @@ from loyalty_lens.plans import quality_jobs as QJ
 from loyalty_lens.plans import table_maintenance as T
 from loyalty_lens.schemas import KEY
 
-from conftest import assert_matches_sql, rows_equal
+from sql_checks import assert_matches_sql, rows_equal
 
 
 def fresh() -> str:

@@ -8,7 +8,7 @@ from loyalty_lens import catalog as Q
 from loyalty_lens.plans import member_analytics as M
 from loyalty_lens.plans import statement_analytics as S
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 
 CASES = [
     ("member_month_statement", S.MEMBER_MONTH_STATEMENT_SQL),
