@@ -64,7 +64,7 @@ def _likeness(a: str, b: str) -> Column:
         return f"aggregate(zip_with({x}, {y}, (p, q) -> double(p) * q), 0D, (sum, v) -> sum + v)"
 
     cosine = F.expr(f"try_divide({product(a, b)}, sqrt({product(a, a)}) * sqrt({product(b, b)}))")
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(cosine, F.lit(0.0))))
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.round(F.coalesce(cosine, F.lit(0.0)), 12)))
 
 
 def _id_range(cuts: list) -> Column:
