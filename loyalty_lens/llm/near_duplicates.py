@@ -8,10 +8,11 @@ length fill one given bin each, so every coordinate is filled after at most
 twice its length. Two sets agree in a coordinate with a probability equal to
 their similarity. Sets that agree in a whole band share a bucket.
 
-Within buckets no list of all pairs is made. A few rounds compare every set with
-one other member of its buckets and merge what is similar; then only sets that
-are still apart from their bucket's main component are compared with the rest of
-the bucket. All comparisons are made on the full sets.
+Large buckets are not expanded into all pairs. A few rounds compare every set
+with the likeliest of some chosen members and merge what is similar; then only
+sets that are still apart from their bucket's main component are compared with
+the rest of the bucket, once for all buckets they share. All comparisons are made
+on the full sets.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ from loyalty_lens.llm.words import LOWER, Chunk, find_words, hash_words, join_ha
 
 BANDS = 40
 ROWS_PER_BAND = 6
-#: Rounds in which a set is compared with one other member of its buckets.
-PIVOT_ROUNDS = 3
+#: Rounds in which a set is compared with members of its buckets, the comparisons in
+#: a round, and the bucket size from which they pay; all others are made at the end.
+PIVOT_ROUNDS = 5
+COMPARISONS = 2
+LARGE_BUCKET = 8
 
 _UNFILLED = np.uint64(2**64 - 1)
 
@@ -164,7 +168,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     # Buckets with more than one distinct set. Equal sets have equal bands, so one document stands for all.
     representatives = found.join(nodes.select("node", F.col("first_id").alias("id")), ["node", "id"]).dropDuplicates(["node"])
     spread = representatives.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")).repartition("bucket")
-    crowded = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
+    crowded = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     buckets = spread.join(crowded, "bucket").checkpoint()
 
     wanted = buckets.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias("id"))
@@ -177,26 +181,34 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     members = buckets.withColumn("component", F.col("node"))
     for turn in range(PIVOT_ROUNDS):
         order = F.xxhash64("node", F.lit(turn))
-        pivots = members.groupBy("bucket").agg(
+        large = members.where(F.col("members") > LARGE_BUCKET)
+        pivots = large.groupBy("bucket").agg(
             F.min_by(F.struct(F.col("node").alias("v"), F.col("n").alias("m"), F.col("component").alias("other")), order).alias("p")
         )
-        pairs = members.join(pivots, "bucket").where(
+        pairs = large.join(pivots, "bucket").where(
             (F.col("component") != F.col("p.other")) & _sizes_allow(F.col("n"), F.col("p.m"), percent)
         )
-        # One comparison a set and round is enough to merge most of a group.
-        pairs = pairs.groupBy(F.col("node").alias("u"), F.col("component").alias("from")).agg(
-            F.min_by(F.struct(F.col("p.v").alias("v"), F.col("p.other").alias("to")), F.xxhash64("p.v", F.lit(turn))).alias("p")
-        )
-        members = _merge(members, _similar(pairs.select("u", "from", "p.*"), sets, percent))
+        # Sets that share most buckets are most alike: these few comparisons merge most of a group.
+        pairs = pairs.groupBy(F.col("node").alias("u"), F.col("component").alias("from"), F.col("p.v").alias("v"), F.col("p.other").alias("to"))
+        best = F.slice(F.sort_array(F.collect_list(F.struct("shared", "v", "to")), asc=False), 1, COMPARISONS)
+        pairs = pairs.agg(F.count(F.lit(1)).alias("shared")).groupBy("u", "from").agg(best.alias("best"))
+        pairs = pairs.select("u", "from", F.inline("best")).drop("shared")
+        members = _merge(members, _similar(pairs, sets, percent))
 
     sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("main"), F.count(F.lit(1)).alias("parts"))
     split = members.join(main.where("parts > 1").select("bucket", "main"), "bucket")
+    split = split.join(representatives.select("node", "bands"), "node")
     apart = split.where("component != main").select(
-        "bucket", F.col("node").alias("u"), F.col("n").alias("m"), F.col("component").alias("from")
+        "bucket", F.col("node").alias("u"), F.col("n").alias("m"), F.col("component").alias("from"), F.col("bands").alias("other_bands")
+    )
+    first_shared = F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("bucket")
+    # Of two sets that are both apart, one makes the comparison.
+    once = (F.col("component") == F.col("main")) | (F.col("u") < F.col("node"))
+    rest = apart.join(split, "bucket").where(
+        (F.col("component") != F.col("from")) & once & _sizes_allow(F.col("n"), F.col("m"), percent) & first_shared
     )
-    rest = apart.join(split, "bucket").where((F.col("component") != F.col("from")) & _sizes_allow(F.col("n"), F.col("m"), percent))
-    rest = rest.select("u", "from", F.col("node").alias("v"), F.col("component").alias("to")).distinct()
+    rest = rest.select("u", "from", F.col("node").alias("v"), F.col("component").alias("to"))
     members = _merge(members, _similar(rest, sets, percent))
 
     components = members.select("node", "component").distinct().join(nodes, "node")
@@ -217,5 +229,5 @@ def _merge(members: DataFrame, links: DataFrame) -> DataFrame:
     merged = connected_components(links.select(F.col("from").alias("u"), F.col("to").alias("v")))
     merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
     return members.join(merged, "component", "left").select(
-        "node", "n", "bucket", F.coalesce("into", "component").alias("component")
+        "node", "n", "bucket", "members", F.coalesce("into", "component").alias("component")
     ).checkpoint()
