@@ -8,11 +8,12 @@ length fill one given bin each, so every coordinate is filled after at most
 twice its length. Two sets agree in a coordinate with a probability equal to
 their similarity. Sets that agree in a whole band share a bucket.
 
-Large buckets are not expanded into all pairs. A few rounds compare every set
-with the likeliest of some chosen members and merge what is similar; then only
-sets that are still apart from their bucket's main component are compared with
-the rest of the bucket, once for all buckets they share. All comparisons are made
-on the full sets.
+Buckets are not expanded into pairs. Every set is first compared with the best
+connected member of its buckets, usually the text that the others were copied
+from, and joined with it if they are similar. After that, only sets that are
+still apart from the main component of a bucket are compared with its other
+members. Comparisons are made on the full sets, in blocks of bounded size, and
+only links leave a block.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalty_lens.llm.components import connected_components
@@ -29,11 +30,10 @@ from loyalty_lens.llm.words import LOWER, Chunk, find_words, hash_words, join_ha
 
 BANDS = 40
 ROWS_PER_BAND = 6
-#: Rounds in which a set is compared with members of its buckets, the comparisons in
-#: a round, and the bucket size from which they pay; all others are made at the end.
-PIVOT_ROUNDS = 5
-COMPARISONS = 2
-LARGE_BUCKET = 8
+#: Well connected members that each set is compared with before the rest.
+HUBS = 2
+#: Shingles on each side of a block of comparisons; a longer text is alone on its side.
+BLOCK_SHINGLES = 1 << 21
 
 _UNFILLED = np.uint64(2**64 - 1)
 
@@ -120,7 +120,7 @@ def _sketch_batches(shingle: int):
 
 
 def _set_batches(shingle: int):
-    """The full shingle set of each node."""
+    """The full shingle set of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,24 +128,97 @@ def _set_batches(shingle: int):
                 elements, rows = shingle_sets(chunk, shingle)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(chunk)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(chunk.first, len(chunk)), pa.ListArray.from_arrays(ends, elements.view(np.int64))],
-                    ["node", "shingles"],
+                    [batch.column("set").slice(chunk.first, len(chunk)), pa.ListArray.from_arrays(ends, elements.view(np.int64))],
+                    ["set", "shingles"],
                 )
 
     return run
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The components (from, to) of the pairs (u, v) whose full sets reach the similarity."""
-    left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
-    shared = F.size(F.array_intersect("a", "b"))
-    both = pairs.join(left, "u").join(right, "v").withColumn("shared", shared)
-    return both.where(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select("from", "to")
+def _similar_in_block(percent: int):
+    """Links between the components of similar sets, one set from each side of a block."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        component = block["component"].combine_chunks()
+        code = component.dictionary_encode().indices.to_numpy()
+        left = block["left"].to_numpy()
+        shingles = block["shingles"].combine_chunks()
+        sizes = shingles.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        values, owner = shingles.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+
+        # The right side by shingle: each one's sets stand next to each other.
+        right = ~left[owner]
+        order = np.argsort(values[right])
+        holders = owner[right][order]
+        known, first, count = np.unique(values[right][order], return_index=True, return_counts=True)
+        links = [np.zeros((0, 2), np.int64)]
+        for row in np.flatnonzero(left) if len(known) else []:
+            wanted = values[ends[row] - sizes[row] : ends[row]]
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            at = at[known[at] == wanted]
+            runs = count[at]
+            places = np.repeat(first[at] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            shared = np.bincount(holders[places], minlength=len(sizes))
+            near = (shared > 0) & (100 * shared >= percent * (sizes + sizes[row] - shared)) & (code != code[row])
+            others = np.flatnonzero(near)
+            others = others[np.unique(code[others], return_index=True)[1]]
+            links.append(np.stack([np.full(len(others), row), others], 1))
+        links = np.concatenate(links)
+        return pa.table({"u": component.take(pa.array(links[:, 0])), "v": component.take(pa.array(links[:, 1]))})
 
+    return run
+
+
+def _links(sides: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) between components, from comparing the left sets of each group with its right ones.
+
+    ``sides`` has the columns group, set, n, component and left. A large
+    group is cut into blocks by size; each left block meets each right one.
+    """
+    def blocks(side):
+        return F.ceil(F.sum(F.when(side, F.col("n"))) / BLOCK_SHINGLES)
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    cuts = sides.groupBy("group").agg(blocks(F.col("left")).alias("lefts"), blocks(~F.col("left")).alias("rights"))
+    own, others = F.when(F.col("left"), F.col("lefts")).otherwise(F.col("rights")), F.when(F.col("left"), F.col("rights")).otherwise(F.col("lefts"))
+    placed = sides.join(cuts.where("lefts > 0 and rights > 0"), "group").select(
+        "group", "set", "component", "left", F.pmod(F.xxhash64("set"), own).alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)).alias("other")
+    )
+    placed = placed.select(
+        "group", "set", "component", "left",
+        F.when(F.col("left"), F.col("own")).otherwise(F.col("other")).alias("i"), F.when(F.col("left"), F.col("other")).otherwise(F.col("own")).alias("j"),
+    )
+    kind = sides.schema["component"].dataType.simpleString()
+    return placed.join(sets, "set").groupBy("group", "i", "j").applyInArrow(_similar_in_block(percent), f"u {kind}, v {kind}")
+
+
+def _beside_hubs(buckets: DataFrame, percent: int) -> DataFrame:
+    """Each set on the right of the best connected sets of its buckets, those first that it shares most buckets with."""
+    degrees = buckets.groupBy("set").agg(F.sum("members").alias("degree"))
+    hubs = buckets.join(degrees, "set").groupBy("bucket").agg(F.max(F.struct("degree", F.col("set").alias("hub"), F.col("n").alias("hub_n"))).alias("h"))
+    near = buckets.join(hubs, "bucket").select("set", "n", "h.hub", "h.hub_n").where(
+        (F.col("set") != F.col("hub")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
+    )
+    near = near.groupBy("set", "n", "hub", "hub_n").agg(F.count(F.lit(1)).alias("shared"))
+    # A set has at most one hub per band.
+    best = F.slice(F.sort_array(F.collect_list(F.struct("shared", "hub", "hub_n")), asc=False), 1, HUBS)
+    near = near.groupBy("set", "n").agg(best.alias("best")).select("set", "n", F.inline("best")).checkpoint()
+    hub_side = near.select("hub", F.col("hub").alias("set"), F.col("hub_n").alias("n"), F.lit(True).alias("left")).distinct()
+    sides = near.select("hub", "set", "n", F.lit(False).alias("left")).union(hub_side)
+    return sides.select(F.col("hub").alias("group"), "set", "n", F.col("set").alias("component"), "left")
+
+
+def _apart_from_main(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """For the main component of each bucket: on the left the sets outside it, on the right all sets of its buckets."""
+    members = buckets.join(components.withColumnRenamed("node", "set"), "set", "left").select(
+        "bucket", "set", "n", F.coalesce("component", "set").alias("component")
+    )
+    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("m"), F.count(F.lit(1)).alias("parts"))
+    mixed = members.join(main.where("parts > 1").select("bucket", F.col("m.component").alias("group")), "bucket")
+    mixed = mixed.select("group", "set", "n", "component").distinct().checkpoint()
+    return mixed.withColumn("left", F.lit(False)).union(mixed.where("component != group").withColumn("left", F.lit(True)))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -163,58 +236,25 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     found = source.mapInArrow(
         _sketch_batches(shingle), f"id {id_type}, n_shingles bigint, node binary, bands array<bigint>"
     ).checkpoint()
-    nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n"))
 
-    # Buckets with more than one distinct set. Equal sets have equal bands, so one document stands for all.
-    representatives = found.join(nodes.select("node", F.col("first_id").alias("id")), ["node", "id"]).dropDuplicates(["node"])
-    spread = representatives.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")).repartition("bucket")
+    # A set is named by the lowest id that has it. Equal sets have equal bands.
+    named = found.where("n_shingles > 0 and id is not null").groupBy("node")
+    spread = named.agg(F.min("id").alias("set"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    spread = spread.select("set", "n", F.explode("bands").alias("bucket")).repartition("bucket")
     crowded = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     buckets = spread.join(crowded, "bucket").checkpoint()
 
-    wanted = buckets.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias("id"))
-    sets = (
-        source.join(wanted, "id").select("node", "text")
-        .mapInArrow(_set_batches(shingle), "node binary, shingles array<bigint>")
-        .dropDuplicates(["node"]).checkpoint()
-    )
+    wanted = buckets.select(F.col("set").alias("id")).distinct()
+    texts = source.join(wanted, "id", "left_semi").groupBy(F.col("id").alias("set")).agg(F.min("text").alias("text"))
+    sets = texts.mapInArrow(_set_batches(shingle), f"set {id_type}, shingles array<bigint>").checkpoint()
 
-    members = buckets.withColumn("component", F.col("node"))
-    for turn in range(PIVOT_ROUNDS):
-        order = F.xxhash64("node", F.lit(turn))
-        large = members.where(F.col("members") > LARGE_BUCKET)
-        pivots = large.groupBy("bucket").agg(
-            F.min_by(F.struct(F.col("node").alias("v"), F.col("n").alias("m"), F.col("component").alias("other")), order).alias("p")
-        )
-        pairs = large.join(pivots, "bucket").where(
-            (F.col("component") != F.col("p.other")) & _sizes_allow(F.col("n"), F.col("p.m"), percent)
-        )
-        # Sets that share most buckets are most alike: these few comparisons merge most of a group.
-        pairs = pairs.groupBy(F.col("node").alias("u"), F.col("component").alias("from"), F.col("p.v").alias("v"), F.col("p.other").alias("to"))
-        best = F.slice(F.sort_array(F.collect_list(F.struct("shared", "v", "to")), asc=False), 1, COMPARISONS)
-        pairs = pairs.agg(F.count(F.lit(1)).alias("shared")).groupBy("u", "from").agg(best.alias("best"))
-        pairs = pairs.select("u", "from", F.inline("best")).drop("shared")
-        members = _merge(members, _similar(pairs, sets, percent))
-
-    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = members.join(main.where("parts > 1").select("bucket", "main"), "bucket")
-    split = split.join(representatives.select("node", "bands"), "node")
-    apart = split.where("component != main").select(
-        "bucket", F.col("node").alias("u"), F.col("n").alias("m"), F.col("component").alias("from"), F.col("bands").alias("other_bands")
-    )
-    first_shared = F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("bucket")
-    # Of two sets that are both apart, one makes the comparison.
-    once = (F.col("component") == F.col("main")) | (F.col("u") < F.col("node"))
-    rest = apart.join(split, "bucket").where(
-        (F.col("component") != F.col("from")) & once & _sizes_allow(F.col("n"), F.col("m"), percent) & first_shared
-    )
-    rest = rest.select("u", "from", F.col("node").alias("v"), F.col("component").alias("to"))
-    members = _merge(members, _similar(rest, sets, percent))
+    components = connected_components(_links(_beside_hubs(buckets, percent), sets, percent))
+    merged = connected_components(_links(_apart_from_main(buckets, components), sets, percent))
+    merged = merged.select(F.col("node").alias("first"), F.col("component").alias("last"))
 
-    components = members.select("node", "component").distinct().join(nodes, "node")
-    lowest = components.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    grouped = components.join(lowest, "component").select("node", "group_id")
-    labels = nodes.join(grouped, "node", "left").select("node", F.coalesce("group_id", "first_id").alias("group_id"))
+    sets_of = named.agg(F.min("id").alias("set")).join(components.withColumnRenamed("node", "set"), "set", "left")
+    sets_of = sets_of.select("node", F.coalesce("component", "set").alias("first")).join(merged, "first", "left")
+    labels = sets_of.select("node", F.coalesce("last", "first").alias("group_id"))
     component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("group_id")).otherwise(F.col("id"))
     return (
         found.select("id", "n_shingles", "node").join(labels, "node", "left")
@@ -222,12 +262,3 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
         .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
         .withColumnRenamed("id", id_column)
     )
-
-
-def _merge(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the components joined that the links connect."""
-    merged = connected_components(links.select(F.col("from").alias("u"), F.col("to").alias("v")))
-    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
-    return members.join(merged, "component", "left").select(
-        "node", "n", "bucket", "members", F.coalesce("into", "component").alias("component")
-    ).checkpoint()
