@@ -217,7 +217,9 @@ def promotion_uplift(members: DataFrame, stmt: DataFrame, year: int = 2018, base
     type, flights per member-month since enrollment are averaged within each
     enrollment month, and the type's estimate weights those monthly
     averages by its own members (so a promotion that ran only in spring is
-    compared with standard members who also joined in spring). The output
+    compared with standard members who also joined in spring). Months in which
+    no standard member joined count on neither side; their members are
+    reported as unmatched_members. The output
     gives, per enrollment type, the members and member-months used, the
     flights per member-month, the month-matched baseline, the difference
     and the relative uplift, with a normal-approximation 95% interval.
@@ -246,14 +248,15 @@ def promotion_uplift(members: DataFrame, stmt: DataFrame, year: int = 2018, base
     diff_var = F.coalesce(F.col("rate_var") / F.col("members"), F.lit(0.0)) + F.coalesce(
         F.col("base_var") / F.col("base_members"), F.lit(0.0)
     )
+    has_base = F.col("base_members").isNotNull()
+    weight = F.when(has_base, F.col("members"))
     summary = matched.groupBy("enrollment_type").agg(
-        F.sum("members").alias("members"),
-        F.sum("member_months").alias("member_months"),
-        (F.sum(F.col("rate") * F.col("members")) / F.sum("members")).alias("flights_per_member_month"),
-        (F.sum(F.col("base_rate") * F.col("members")) / F.sum(F.when(F.col("base_rate").isNotNull(), F.col("members")))).alias(
-            "baseline_flights_per_member_month"
-        ),
-        F.sqrt(F.sum(diff_var * F.col("members") ** 2) / F.sum("members") ** 2).alias("_se"),
+        F.coalesce(F.sum(weight), F.lit(0)).alias("members"),
+        F.coalesce(F.sum(F.when(has_base, F.col("member_months"))), F.lit(0)).alias("member_months"),
+        (F.sum(F.col("rate") * weight) / F.sum(weight)).alias("flights_per_member_month"),
+        (F.sum(F.col("base_rate") * weight) / F.sum(weight)).alias("baseline_flights_per_member_month"),
+        F.sqrt(F.sum(diff_var * weight**2) / F.sum(weight) ** 2).alias("_se"),
+        F.coalesce(F.sum(F.when(~has_base, F.col("members"))), F.lit(0)).alias("unmatched_members"),
     )
     diff = F.col("flights_per_member_month") - F.col("baseline_flights_per_member_month")
     return summary.select(
@@ -263,7 +266,8 @@ def promotion_uplift(members: DataFrame, stmt: DataFrame, year: int = 2018, base
         "flights_per_member_month",
         "baseline_flights_per_member_month",
         diff.alias("difference"),
-        (diff / F.col("baseline_flights_per_member_month")).alias("relative_uplift"),
+        F.try_divide(diff, F.col("baseline_flights_per_member_month")).alias("relative_uplift"),
         (diff - 1.96 * F.col("_se")).alias("difference_low_95"),
         (diff + 1.96 * F.col("_se")).alias("difference_high_95"),
+        "unmatched_members",
     )

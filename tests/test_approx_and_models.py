@@ -166,3 +166,14 @@ def test_promotion_uplift_shape(spark, medium):
     assert result["Standard"]["difference"] == pytest.approx(0.0, abs=1e-12)
     for r in result.values():
         assert r["difference_low_95"] <= r["difference"] <= r["difference_high_95"]
+
+
+def test_promotion_uplift_compares_matched_months_only(spark):
+    # Standard members joined in March only; the promotion also ran in May, with more flights.
+    members = spark.createDataFrame(
+        [(1, "Standard", 2018, 3), (2, "Promotion", 2018, 3), (3, "Promotion", 2018, 5)],
+        "loyalty_number bigint, enrollment_type string, enrollment_year int, enrollment_month int",
+    ).withColumn("extracted_at", F.lit("2019-01-01").cast("timestamp"))
+    stmt = spark.createDataFrame([(1, 2018, 6, 2), (2, 2018, 6, 2), (3, 2018, 6, 10)], "loyalty_number bigint, year int, month int, total_flights int")
+    row = ML.promotion_uplift(members, stmt).where("enrollment_type = 'Promotion'").first()
+    assert (row.members, row.unmatched_members, row.difference) == (1, 1, 0.0)
