@@ -23,6 +23,7 @@ from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans import approximate as X
 from loyalty_lens.plans import chart_data as C
 from loyalty_lens.plans import jobs as J
+from loyalty_lens.plans import lifecycle_analytics as L
 from loyalty_lens.plans import member_analytics as M
 from loyalty_lens.plans import models as ML
 from loyalty_lens.plans import quality_jobs as Qj
@@ -325,6 +326,40 @@ def sample_members_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return X.sample_members_by_province(load_data(spark, folder).members)
 
 
+# Memberships and points over time, and member data for outside analysts.
+
+def redemption_cohort_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each enrollment cohort's earned points that was redeemed, by months since earning."""
+    d, stmt = _stmt(spark, folder)
+    return L.redemption_cohort_curves(d.members, stmt)
+
+
+def points_revision_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of each activity month as known at the end of each month of loading."""
+    return L.points_revision_triangle(load_data(spark, folder).activity)
+
+
+def membership_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of members still enrolled after each number of months, per card tier."""
+    return L.membership_survival_curve(load_data(spark, folder).members)
+
+
+def clv_group_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether mean lifetime value differs between demographic groups."""
+    return L.clv_group_significance(load_data(spark, folder).members)
+
+
+def unreported_activity_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months in which an enrolled member has no activity row."""
+    d = load_data(spark, folder)
+    return L.unreported_activity_months(d.members, d.activity)
+
+
+def anonymous_member_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Members without identifiers, in groups of at least ten."""
+    return L.anonymous_member_release(load_data(spark, folder).members)
+
+
 # Jobs that write under the session's checkpoint directory.
 
 def loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
