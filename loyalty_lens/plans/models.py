@@ -97,37 +97,34 @@ def _assign(points: DataFrame, centers: list[tuple[float, float, float]]) -> Dat
     ).drop("_best")
 
 
-def kmeans_segments(
-    features: DataFrame, k: int = 5, seed: int = 11, max_refinements: int = 50, model_path: str | None = None
-) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11, model_path: str | None = None) -> DataFrame:
     """Segments that are a fixed point of k-means on (f1, f2, f3).
 
-    MLlib's k-means (k-means|| initialisation) finds the centers; Lloyd
-    steps then continue until no member changes segment, so each center is
-    exactly the mean of its members and each member sits at its nearest
-    center. Each step is one distributed aggregation returning k centers.
+    MLlib's k-means (k-means|| initialisation) finds the centers. Lloyd steps
+    then continue until no center moves, up to the rounding of sums made in
+    another order. Each step is one distributed aggregation returning k centers.
+    A segment that loses all members starts again at the member farthest from
+    its center. ``model_path`` receives the final centers as a table.
     """
-    assembled = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="_v").transform(features)
+    points = features.select(KEY, "f1", "f2", "f3").checkpoint()
+    assembled = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="_v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(assembled)
-    if model_path:
-        model.write().overwrite().save(model_path)
     centers = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    points = features.select(KEY, "f1", "f2", "f3").persist()
-    for _ in range(max_refinements):
-        assigned = _assign(points, centers)
-        means = assigned.groupBy("segment").agg(*[F.avg(f"f{j}").alias(f"f{j}") for j in (1, 2, 3)]).collect()
-        by_segment = {r["segment"]: (r["f1"], r["f2"], r["f3"]) for r in means}
-        new_centers = [by_segment.get(i, centers[i]) for i in range(len(centers))]
-        if new_centers == centers:
-            break
-        centers = new_centers
-    result = (
-        _assign(points, centers)
-        .select(KEY, "f1", "f2", "f3", F.col("segment").cast("int"), "distance")
-        .checkpoint(eager=True)
-    )
-    points.unpersist()
-    return result
+    place = F.struct("f1", "f2", "f3")
+    moved = True
+    while moved:
+        means = _assign(points, centers).groupBy("segment").agg(
+            *[F.avg(f"f{j}").alias(f"f{j}") for j in (1, 2, 3)], F.max(F.struct("distance", place.alias("place"))).alias("farthest")
+        ).collect()
+        found = {r["segment"]: (r["f1"], r["f2"], r["f3"]) for r in means}
+        spare = sorted((tuple(r["farthest"]["place"]) for r in means if r["farthest"]["distance"] > 0), reverse=True)
+        refined = [found[i] if i in found else spare.pop() if spare else centers[i] for i in range(len(centers))]
+        moved = any(abs(x - y) > 1e-9 for old, new in zip(centers, refined) for x, y in zip(old, new))
+        centers = refined
+    if model_path:
+        rows = [(i, *c) for i, c in enumerate(centers)]
+        points.sparkSession.createDataFrame(rows, "segment int, f1 double, f2 double, f3 double").write.mode("overwrite").parquet(model_path)
+    return _assign(points, centers).select(KEY, "f1", "f2", "f3", F.col("segment").cast("int"), "distance")
 
 
 # Churn.
@@ -144,7 +141,7 @@ def churn_population(members: DataFrame) -> DataFrame:
 
 
 def _design(numeric: list[str], categorical: list[str]) -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep") for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"_{c}_idx" for c in categorical], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_idx" for c in categorical], outputCols=[f"_{c}_vec" for c in categorical], handleInvalid="keep"
     )
@@ -152,7 +149,7 @@ def _design(numeric: list[str], categorical: list[str]) -> list:
     assembler = VectorAssembler(
         inputCols=numeric + ["_salary", "_enrollment_year"] + [f"_{c}_vec" for c in categorical], outputCol="features"
     )
-    return indexers + [encoder, imputer, assembler]
+    return [indexer, encoder, imputer, assembler]
 
 
 def churn_propensity(members: DataFrame, stmt: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -168,7 +165,8 @@ def churn_propensity(members: DataFrame, stmt: DataFrame, model_path: str | None
         .withColumn("enrollment_year_d", F.col("enrollment_year").cast("double"))
         .withColumn("log_clv", F.log1p(F.greatest(zero_if_missing("customer_lifetime_value"), F.lit(0.0))))
     )
-    data = population.join(features, KEY).withColumn("in_holdout", in_holdout())
+    # Every fitting step reads the features again, so they are computed once.
+    data = population.join(features, KEY).withColumn("in_holdout", in_holdout()).checkpoint()
     numeric = [f"log_{c}" for c in NUMERIC] + ["log_clv"]
     stages = _design(numeric, CATEGORICAL) + [
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
@@ -197,6 +195,7 @@ def clv_regression(members: DataFrame, stmt: DataFrame, model_path: str | None =
         .withColumn("actual_clv", F.col("raw_customer_lifetime_value"))
         .drop("customer_lifetime_value")
         .withColumn("in_holdout", in_holdout())
+        .checkpoint()
     )
     numeric = [f"log_{c}" for c in NUMERIC]
     stages = _design(numeric, CATEGORICAL) + [
