@@ -13,13 +13,24 @@ from pyspark.sql import functions as F
 
 from loyalty_lens.sources.folders import committed, subfolders
 
+#: A private key from its first line to its last. Without a last line it ends with its lines of
+#: base64, which may be indented, quoted, joined by written-out line breaks or by spaces.
+#: The loops are possessive, as others would need a stack as deep as the key is long.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"""(?:Proc-Type|DEK-Info):\s*[^\s\\"']+|(?:Version|Comment):[^\r\n\\]*"""
+_KEY_LINES = r"""[A-Za-z0-9+/]{16,}={0,2}|[A-Za-z0-9+/]+={1,2}|[A-Za-z0-9+/]+(?=[\x20\t]*(?:[\r\n\\"']|\z))"""
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:(?!-----(?:BEGIN|END)\x20)[\s\S])*+-----END {_KEY_LABEL}"
+    rf"""|(?:(?:\\[nr]|[\s\\"'>#*|,+-])*+(?:{_KEY_HEADERS}|{_KEY_LINES}))*+)"""
+)
+
 #: Kind: version, pattern, and the group whose length must reach a minimum.
 #: Patterns run as they stand; matches that are too short are dropped afterwards.
 RULES = {
     "assign": (1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (1, r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (1, r"[0-9a-f]{24,}", 0, 24),
-    "private_key": (1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    "private_key": (2, PRIVATE_KEY, 0, 0),
     "service_token": (1, r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,})", 0, 0),
 }
 BASE_KINDS = ("assign", "access", "hex")
@@ -131,10 +142,13 @@ def secrets_by_document(documents: DataFrame, ledger: str, run: str) -> DataFram
 
 
 def mask_secrets(documents: DataFrame, ledger: str, run: str) -> DataFrame:
-    """The documents with every secret replaced by a note; texts without findings stay as they are."""
+    """The documents with every secret replaced by a note; texts without findings stay as they are.
+
+    Private keys go first: another rule's note within a key would hide where it starts or ends.
+    """
     found = scan_new_content(documents, ledger, run).select("blob").distinct().withColumn("has_secret", F.lit(True))
     masked = F.col("text")
-    for _, pattern, group, least in RULES.values():
+    for _, pattern, group, least in sorted(RULES.values(), key=lambda rule: rule[1] != PRIVATE_KEY):
         long_enough = pattern[:-2] + f"{{{least},}})" if group else pattern
         masked = F.regexp_replace(masked, long_enough, MASK.replace("$", r"\$"))
     keyed = documents.withColumn("_blob", _key()).alias("d").join(found.alias("f"), F.col("d._blob") == F.col("f.blob"), "left")

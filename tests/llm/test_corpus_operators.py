@@ -124,6 +124,29 @@ def test_ledger_scans_new_content_once(spark):
     assert "abcdef" not in masked[1] and "hunter" not in masked[4] and masked[2] == "nothing"
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random letters, no real key.
+    letters = random.Random(3)
+    lines = ["".join(letters.choices("ABCDEFGHwxyz0123456789+/", k=64)) for _ in range(400)] + ["AKIA" + "Q7" * 12, "0123456789abcdef" * 4, "Zk9+xw=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]
+    texts = {
+        1: "\n".join(["Before it.", begin, *lines, end, "After it."]),
+        2: "\r\n".join(["Before it.", begin, *headers, *lines, "After it."]),
+        3: "Before it. secret = " + " ".join([begin, *lines, "After it."]),
+        4: 'Before it. key = "' + "\\n".join([begin, *headers, *lines]) + '"; After it.',
+        5: "\n".join(["Before it.", begin, *lines[:9], begin.replace("RSA", "EC"), *lines[9:], end.replace("RSA", "EC"), "After it."]),
+        6: "\n".join(["Before it.", "-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: 1 (made up)", "", *lines, "-----END PGP PRIVATE KEY BLOCK-----", "After it."]),
+    }
+    docs = _documents(spark, texts)
+    for row in mask_secrets(docs, _ledger(spark), "one").collect():
+        assert not [line for line in [*lines, "PRIVATE KEY", "0A1B2C3D"] if line in row.text]
+        assert row.text.startswith("Before it.") and row.text.endswith("After it.") and len(row.text) < 99
+    spans = {r.doc_id: r.spans.split(",") for r in secrets_by_document(docs, _ledger(spark), "one").collect()}
+    assert f"private_key:11:{texts[1].index(end) + len(end)}" in spans[1]
+    assert f"private_key:12:{texts[2].index(lines[-1]) + len(lines[-1])}" in spans[2]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), "en", "abc"[i % 3], 0, 0, 0.0, True) for i in range(3000)]
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
