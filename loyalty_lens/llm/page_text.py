@@ -5,13 +5,15 @@ belongs to the article, so a block is judged with everything before and after it
 view. A block is described by the hashed names on its path, its hashed words and a few
 figures. The network is trained on pages whose own markup names the article, and on new
 layouts made from their sentences: the same texts in other containers, among menus,
-notices, adverts, forms, sidebars and reader comments.
+notices, adverts, forms, sidebars and reader comments. Where no page names its article,
+the longest texts of each page take its place.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -177,10 +179,23 @@ def named_article(blocks: list[Block]) -> np.ndarray:
     return np.array([_MARK in b.path or bool(ARTICLE & set(b.path)) and not AROUND & set(b.path) for b in blocks], float)
 
 
-def made_layouts(pages: list[list[Block]], count: int) -> list[str]:
-    """New pages from the sentences of known ones; the article's elements carry a class that only training reads."""
+def longest_texts(blocks: list[Block], repeated: Collection[str] = ()) -> np.ndarray:
+    """Which blocks are likely the article of a page that does not name it: those from the first long text to the last.
+
+    Links, ``repeated`` texts and what stands in menus and the like count only if the page has nothing else.
+    """
+    sizes = np.array([len(b.text) for b in blocks], float)
+    for doubtful in ([b.link_share > 0.5 for b in blocks], [b.text in repeated for b in blocks], [bool(AROUND & set(b.path)) for b in blocks]):
+        rest = np.where(doubtful, 0, sizes)
+        sizes = rest if rest.any() else sizes
+    long = np.flatnonzero(sizes >= sizes.max(initial=1) / 3)
+    place = np.arange(len(blocks))
+    return ((sizes > 0) & (place >= long.min(initial=len(blocks))) & (place <= long.max(initial=-1))).astype(float)
+
+
+def made_layouts(pages: list[list[Block]], kinds: list[np.ndarray], count: int) -> list[str]:
+    """New pages from the sentences of known ones, whose articles ``kinds`` marks; the new articles carry a class that only training reads."""
     random = np.random.default_rng(4)
-    kinds = [named_article(page) for page in pages]
     articles = [[b.text for b, k in zip(p, kind, strict=True) if k] for p, kind in zip(pages, kinds, strict=True)]
     articles = [a for a in articles if a]
     spare = [b.text for p, kind in zip(pages, kinds, strict=True) for b, k in zip(p, kind, strict=True) if not k]
@@ -203,23 +218,38 @@ def made_layouts(pages: list[list[Block]], count: int) -> list[str]:
     return made
 
 
+def sample_pages(pages: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different pages, picked by a hash. Copies count once and only picked pages are moved."""
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    picked = hashed.select("hash").distinct().orderBy("hash").limit(most)
+    return [row.html for row in hashed.join(F.broadcast(picked), "hash").groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()]
+
+
 def train_labeller(pages: DataFrame, most: int = SAMPLE_PAGES) -> BlockLabeller | None:
-    """Fit a labeller to at most ``most`` pages, picked by a hash; None if no page names its article."""
-    picked = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(most).collect()
-    known = [blocks for row in picked if named_article(blocks := text_blocks(row.html[:200_000])).any()]
-    if not known:
+    """Fit a labeller to at most ``most`` different pages; None if they have no text."""
+    sample = [blocks for html in sample_pages(pages, most) if (blocks := text_blocks(html[:200_000]))]
+    if not sample:
         return None
-    lessons = known + [text_blocks(page) for page in made_layouts(known, MADE_LAYOUTS)]
-    lessons = [lesson[k : k + LONGEST_LESSON] for lesson in lessons for k in range(0, len(lesson), LONGEST_LESSON)]
-    return BlockLabeller().fit([block_features(lesson) for lesson in lessons], [named_article(lesson) for lesson in lessons])
+    known = [blocks for blocks in sample if named_article(blocks).any()]
+    kinds = [named_article(blocks) for blocks in known]
+    if not known:
+        on_pages = Counter(text for blocks in sample for text in {b.text for b in blocks})
+        repeated = {text for text, n in on_pages.items() if n > max(2, len(sample) / 10)}
+        known, kinds = sample, [longest_texts(blocks, repeated) for blocks in sample]
+    made = [text_blocks(page) for page in made_layouts(known, kinds, MADE_LAYOUTS)]
+    lessons = [
+        (page[k : k + LONGEST_LESSON], kind[k : k + LONGEST_LESSON])
+        for page, kind in zip(known + made, kinds + [named_article(page) for page in made], strict=True) for k in range(0, len(page), LONGEST_LESSON)
+    ]
+    return BlockLabeller().fit([block_features(blocks) for blocks, _ in lessons], [kind for _, kind in lessons])
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None) -> DataFrame:
     """The article of every page: columns page_id, url, text, n_chars.
 
     The blocks of the article stand in page order with one space between them.
-    Null, empty and text-free pages give an empty text. Without a labeller the
-    markup's own containers decide. Repeated rows get equal texts.
+    Null, empty and text-free pages give an empty text. Without a labeller the markup's
+    own containers decide, or else the longest texts. Repeated rows get equal texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +257,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None) -> DataF
                 n = len(chunk)
                 blocks = [text_blocks(html or "") for html in batch.column("html").slice(chunk.first, n).to_pylist()]
                 if labeller is None:
-                    chosen = [named_article(page) for page in blocks]
+                    chosen = [named if (named := named_article(page)).any() else longest_texts(page) for page in blocks]
                 else:
                     every = block_features([b for page in blocks for b in page])
                     chosen = labeller.predict(np.split(every, np.cumsum([len(page) for page in blocks])[:-1]))

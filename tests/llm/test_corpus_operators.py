@@ -16,7 +16,7 @@ from loyalty_lens.llm.licenses import find_licenses
 from loyalty_lens.llm.mixing import mix_sources
 from loyalty_lens.llm.near_duplicates import near_duplicate_groups
 from loyalty_lens.llm.packing import pack_documents
-from loyalty_lens.llm.page_text import extract_main_text, train_labeller
+from loyalty_lens.llm.page_text import extract_main_text, sample_pages, train_labeller
 from loyalty_lens.llm.quality_model import score_quality, train_quality_model
 from loyalty_lens.llm.quality_rules import binomial_tail, judge_documents
 from loyalty_lens.llm.secret_ledger import mask_secrets, secrets_by_document
@@ -218,6 +218,25 @@ def test_page_text_on_a_new_layout(spark):
     assert texts[0].startswith("Title 0 Sentence 0") and "Imprint" not in texts[0]
 
 
+def _forum_page(k: int) -> tuple[str, list[str]]:
+    """A made-up page of plain containers, and its article."""
+    article = [f"Post {k} part {part} tells how the old engine was taken apart, cleaned and put together again." for part in range(4)]
+    menu = "<div><a href='/'>Start</a></div><div><a href='/f'>Forum</a></div><div>Rules: be kind to each other and search before you ask a question here.</div>"
+    return f"<div>{menu}<div>{''.join(f'<div>{a}</div>' for a in article)}</div><div><a href='/i'>Imprint</a></div><div>Board software 1.2</div></div>", article
+
+
+def test_page_text_where_no_page_names_its_article(spark):
+    pages = spark.createDataFrame([(k, "u", _forum_page(k)[0]) for k in range(60)], "page_id bigint, url string, html string")
+    labeller = train_labeller(pages.where("page_id < 40"))
+    assert labeller is not None
+    assert {r.page_id: r.text for r in extract_main_text(pages, labeller).collect()} == {k: " ".join(_forum_page(k)[1]) for k in range(60)}
+
+
+def test_copies_of_a_page_are_sampled_once(spark):
+    pages = spark.createDataFrame([(k, "u", f"<p>{max(0, k - 90)}</p>") for k in range(100)], "page_id bigint, url string, html string")
+    assert sorted(sample_pages(pages, 10)) == [f"<p>{k}</p>" for k in range(10)]
+
+
 @pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_scores_on_held_out_labels(spark, sf_medium, label):
     documents, labels = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("documents", "labels"))
