@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loyalty_lens.llm.quality_model import labelled_sample
 from loyalty_lens.llm.words import LOWER, NOT_ALPHANUMERIC, Chunk, find_words, hash_words, text_chunks
 
-#: Labelled documents to learn from at most, per label value, and the longest lexicon.
+#: Labelled documents to fit the weights to at most, per label value, and the longest lexicon.
 SAMPLE_PER_LABEL = 3000
 LEXICON_SIZE = 200
 #: Shortest word that may be misspelled, and shortest stem.
@@ -38,7 +38,7 @@ N_FEATURES = 6
 PRIOR = np.array([2.5, 1.2, 1.5, 0.4, 0.5, 0.5, -3.5])
 
 
-def learn_lexicon(sample: DataFrame) -> list[tuple[str, bool]]:
+def learn_lexicon(labelled: DataFrame) -> list[tuple[str, bool]]:
     """Entries (text, whole word) that mark documents with label 1.
 
     Spark counts the documents of every word, and of every beginning that two or more
@@ -50,10 +50,10 @@ def learn_lexicon(sample: DataFrame) -> list[tuple[str, bool]]:
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]{3,40}"), F.lit(0)))
     ends = F.transform(words, lambda w: F.concat(w, F.lit("$")))
     beginnings = F.flatten(F.transform(ends, lambda w: F.transform(F.sequence(F.lit(STEM_LENGTH), F.length(w) - 1), lambda n: F.substring(w, F.lit(1), n))))
-    parts = sample.select("label", ends.alias("ends"), F.array_sort(beginnings).alias("sorted"))
+    parts = labelled.select("label", ends.alias("ends"), F.array_sort(beginnings).alias("sorted"))
     shared = F.array_distinct(F.filter("sorted", lambda part, i: F.get("sorted", i + 1) == part))
     parts = parts.select("label", F.explode(F.concat("ends", shared)).alias("part"))
-    totals = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    totals = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return []
@@ -224,13 +224,15 @@ def _scores(batches: Iterator[pa.RecordBatch], automaton: Automaton, weights: np
 def score_toxicity(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_PER_LABEL) -> DataFrame:
     """Score every whole text from 0 to 1 (higher: labels.toxic = 1 is likelier): columns doc_id, score.
 
-    Learns from at most ``most`` of the given labelled documents per label value.
+    The lexicon comes from all given labelled documents, so that it also has the words of
+    rare languages; its weights from at most ``most`` of them per label value.
     Texts without hits, null and empty ones included, share the lowest score.
     Without labels the lexicon is empty. Repeated rows get equal scores.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    sample = labelled_sample(documents, labels, "toxic", most).checkpoint()
-    automaton = build_automaton(learn_lexicon(sample))
+    known = labels.select("doc_id", F.col("toxic").alias("label")).where("label in (0, 1)").dropDuplicates(["doc_id"])
+    automaton = build_automaton(learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id").dropDuplicates(["doc_id"])))
+    sample = labelled_sample(documents, labels, "toxic", most)
     rows = sample.select("doc_id", F.col("label").cast("int"), "text").mapInArrow(
         lambda batches: _scores(batches, automaton, None), f"doc_id {id_type}, label int, value array<double>"
     ).collect()

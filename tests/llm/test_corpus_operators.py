@@ -194,6 +194,14 @@ def test_automaton_matches_words_within_one_edit():
     assert kinds.tolist() == [EXACT_HIT, FUZZY_HIT, FUZZY_HIT, FUZZY_HIT, FUZZY_HIT, 0, STEM_HIT, STEM_HIT, 0, FUZZY_HIT, 0]
 
 
+def test_toxic_words_of_a_rare_language_are_learned(spark):
+    # Made-up texts: one toxic text in twenty holds the rare word.
+    texts = {k: f"text {k} " + ("weather" if k % 2 else "schurke" if k % 40 == 0 else "scoundrel") for k in range(800)}
+    labels = spark.createDataFrame([(k, 1, 1 - k % 2) for k in texts], LABELS)
+    scores = {r.doc_id: r.score for r in score_toxicity(_documents(spark, texts), labels, most=40).collect()}
+    assert min(scores[0], scores[2]) > scores[1]
+
+
 def test_license_notices(spark):
     texts = {1: "x " * 500 + "Released under the MIT License.", 2: "All rights\nreserved, cc by", 3: "the license of the house"}
     rows = {r.doc_id: r for r in find_licenses(_documents(spark, texts)).collect()}
