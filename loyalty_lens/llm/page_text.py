@@ -218,16 +218,23 @@ def made_layouts(pages: list[list[Block]], kinds: list[np.ndarray], count: int)
     return made
 
 
-def sample_pages(pages: DataFrame, most: int) -> list[str]:
-    """At most ``most`` different pages, picked by a hash. Copies count once and only picked pages are moved."""
+def sample_pages(pages: DataFrame, most: int) -> DataFrame:
+    """Columns hash and html of at most ``most`` different pages, picked by a hash. Copies count once and only picked pages are moved."""
     hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
     picked = hashed.select("hash").distinct().orderBy("hash").limit(most)
-    return [row.html for row in hashed.join(F.broadcast(picked), "hash").groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()]
+    return hashed.join(F.broadcast(picked), "hash").groupBy("hash").agg(F.min("html").alias("html"))
+
+
+def sample_blocks(pages: DataFrame, most: int) -> list[list[Block]]:
+    """The blocks of sampled pages. Spark tasks read the pages whole; scripts, styles and markup stay there."""
+    parse = F.udf(lambda html: [(b.text, b.path, b.link_share) for b in text_blocks(html)], "array<struct<text: string, path: array<string>, link_share: double>>")
+    rows = sample_pages(pages, most).select("hash", parse("html").alias("blocks")).collect()
+    return [[Block(b.text, tuple(b.path), b.link_share) for b in row.blocks] for row in sorted(rows, key=lambda row: row.hash)]
 
 
 def train_labeller(pages: DataFrame, most: int = SAMPLE_PAGES) -> BlockLabeller | None:
     """Fit a labeller to at most ``most`` different pages; None if they have no text."""
-    sample = [blocks for html in sample_pages(pages, most) if (blocks := text_blocks(html[:200_000]))]
+    sample = [blocks for blocks in sample_blocks(pages, most) if blocks]
     if not sample:
         return None
     known = [blocks for blocks in sample if named_article(blocks).any()]

@@ -240,9 +240,14 @@ def test_page_text_where_no_page_names_its_article(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages, labeller).collect()} == {k: " ".join(_forum_page(k)[1]) for k in range(60)}
 
 
+def test_articles_far_down_a_page_are_learned_from(spark):
+    html = f"<script>{'x' * 250_000}</script><p>Menu</p><article><p>What happened next.</p></article>"
+    assert train_labeller(spark.createDataFrame([(1, "u", html)], "page_id bigint, url string, html string")) is not None
+
+
 def test_copies_of_a_page_are_sampled_once(spark):
     pages = spark.createDataFrame([(k, "u", f"<p>{max(0, k - 90)}</p>") for k in range(100)], "page_id bigint, url string, html string")
-    assert sorted(sample_pages(pages, 10)) == [f"<p>{k}</p>" for k in range(10)]
+    assert sorted(r.html for r in sample_pages(pages, 10).collect()) == [f"<p>{k}</p>" for k in range(10)]
 
 
 @pytest.mark.parametrize("label", ["quality", "toxic"])
