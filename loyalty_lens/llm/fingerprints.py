@@ -18,12 +18,12 @@ PIECE = r"[^\n]{1,64}"
 ROWS_PER_RANGE, MOST_RANGES = 2000, 10_000
 
 
-def _wide(text: str) -> str:
-    """Eight 32-bit sums of paragraph hashes, as an array."""
-    def lane(seed: int, shift: int) -> str:
-        return f"aggregate(split({text}, '\\n'), 0L, (a, p) -> (a + (shiftright(xxhash64(p, {seed}), {shift}) & 4294967295L)) & 4294967295L)"
+def _wide(digests: str) -> str:
+    """Eight 32-bit sums of paragraph hashes, as an array. Each lane sums its own part of the SHA-256 digests."""
+    def lane(k: int) -> str:
+        return f"aggregate({digests}, 0L, (a, d) -> (a + CAST(conv(substring(d, {8 * k + 1}, 8), 16, 10) AS BIGINT)) & 4294967295L)"
 
-    return f"array({', '.join(lane(seed, shift) for seed in range(4) for shift in (0, 32))})"
+    return f"array({', '.join(map(lane, range(8)))})"
 
 
 def _with_lanes(frame: DataFrame, text: str, name: str) -> DataFrame:
@@ -32,16 +32,16 @@ def _with_lanes(frame: DataFrame, text: str, name: str) -> DataFrame:
     Two 32-bit counters share a long: bits k and k + 32 of a hash are counted at once.
     """
     pieces = f"transform(regexp_extract_all({text}, '{PIECE}', 0), p -> struct(xxhash64(p, 11) AS a, xxhash64(p, 12) AS b))"
-    frame = frame.withColumn("_pieces", F.expr(pieces))
+    frame = frame.withColumn("_pieces", F.expr(pieces)).withColumn("_digests", F.expr(f"transform(split({text}, '\\n'), p -> sha2(p, 256))"))
     frame = frame.withColumn("_halves", F.array(F.col("_pieces.a"), F.col("_pieces.b")))
     counts = (
         "flatten(transform(_halves, half -> transform(sequence(0, 31), k -> "
         "aggregate(half, 0L, (sum, h) -> sum + (shiftright(h, k) & 4294967297L)))))"
     )
     lanes = F.struct(
-        F.expr(_wide(text)).alias("wide"), F.size("_pieces").cast("bigint").alias("pieces"), F.expr(counts).alias("counts")
+        F.expr(_wide("_digests")).alias("wide"), F.size("_pieces").cast("bigint").alias("pieces"), F.expr(counts).alias("counts")
     )
-    return frame.withColumn(name, lanes).drop("_pieces", "_halves")
+    return frame.withColumn(name, lanes).drop("_pieces", "_digests", "_halves")
 
 
 def _signed(lanes: str) -> str:

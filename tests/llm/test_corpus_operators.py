@@ -184,6 +184,30 @@ def test_fingerprints_ignore_paragraph_order(spark):
     assert rows[2].near_next == 1.0
 
 
+def _colliding_texts() -> tuple[str, str]:
+    """Two made-up texts of 64 characters with the same xxhash64: the fifth word undoes the change of the first."""
+    one, two, full = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, (1 << 64) - 1
+
+    def after(word: bytes) -> int:
+        x = (42 + one + two + int.from_bytes(word, "little") * two) & full
+        return ((x << 31 | x >> 33) * one) & full
+
+    for k in itertools.count():
+        first, other = b"aaaaaaaa", b"%08d" % k
+        gap = (after(first) - after(other)) * pow(two, -1, 1 << 64) & full
+        for fill in (b"O" * 8, *(bytes(random.Random(n).choices(range(33, 127), k=8)) for n in range(20))):
+            changed = (int.from_bytes(fill, "little") + gap & full).to_bytes(8, "little")
+            if all(32 < byte < 127 for byte in changed):
+                return (first + b"-" * 24 + fill + b"-" * 24).decode(), (other + b"-" * 24 + changed + b"-" * 24).decode()
+
+
+def test_fingerprints_tell_texts_with_one_hash_apart(spark):
+    texts = dict(enumerate(_colliding_texts()))
+    docs = _documents(spark, texts)
+    assert docs.select(F.xxhash64("text")).distinct().count() == 1
+    assert len({r.fingerprint for r in fingerprint_documents(docs).collect()}) == 2
+
+
 def test_automaton_matches_words_within_one_edit():
     import numpy as np
 
