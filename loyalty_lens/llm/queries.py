@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loyalty_lens.llm.exact_duplicates import exact_duplicate_groups
+from loyalty_lens.llm.filter_audit import audit_filter_orders, failure_masks
 from loyalty_lens.llm.fingerprints import fingerprint_documents
 from loyalty_lens.llm.licenses import find_licenses
 from loyalty_lens.llm.mixing import mix_sources
@@ -84,3 +86,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out, documents = _in_fold(5, 0), read_table(spark, folder, "documents")
     model = train_quality_model(documents, read_table(spark, folder, "labels").where(~held_out))
     return _with_decision(score_quality(documents, model), held_out)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at each step, for every order of them and each language."""
+    return audit_filter_orders(failure_masks(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, with a checksum of every text."""
+    return exact_duplicate_groups(read_table(spark, folder, "documents"), digests=True)
