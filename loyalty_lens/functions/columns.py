@@ -39,8 +39,9 @@ def decimal_text(c: Column | str) -> Column:
 
 
 def as_double(c: Column | str) -> Column:
-    """Text or number to a double; text that is not a decimal number gives NULL."""
-    return decimal_text(c).try_cast("double")
+    """Text or number to a double; text that is not a decimal number gives NULL, and numbers keep their value."""
+    c = _col(c)
+    return F.when(F.typeof(c) == "string", decimal_text(c).try_cast("double")).otherwise(c.try_cast("double"))
 
 
 def as_integer(c: Column | str, type_name: str = "int") -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loyalty_lens.operators.cleaning import clean_activity, clean_calendar, clean_members
+from loyalty_lens.operators.cleaning import clean_calendar, clean_with_others
 from loyalty_lens.sources.tables import read_table
 
 
@@ -43,12 +43,9 @@ def load_raw(spark: SparkSession, folder: str) -> RawTables:
 
 
 def clean(raw: RawTables) -> LoyaltyData:
-    """Type the three raw tables."""
-    return LoyaltyData(
-        members=clean_members(raw.members),
-        activity=clean_activity(raw.activity),
-        calendar=clean_calendar(raw.calendar),
-    )
+    """Type the three raw tables. Further columns of the member and activity tables are kept."""
+    members, activity = clean_with_others(raw.members, raw.activity)
+    return LoyaltyData(members=members, activity=activity, calendar=clean_calendar(raw.calendar))
 
 
 def load_data(spark: SparkSession, folder: str) -> LoyaltyData:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalty_lens.functions.columns import as_double, as_integer, default_if_null, parse_date
-from loyalty_lens.schemas import ACTIVITY_COLUMNS, CALENDAR_COLUMNS, MEMBER_COLUMNS
+from loyalty_lens.schemas import ACTIVITY_COLUMNS, ACTIVITY_NAMES, CALENDAR_COLUMNS, KEY, MEMBER_COLUMNS, MEMBER_NAMES
 
 
 def _typed(df: DataFrame, name: str, type_name: str) -> Column:
@@ -37,8 +37,7 @@ def clean_members(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     exprs = []
     for name, type_name in MEMBER_COLUMNS:
         if name == "salary":
-            is_text = df.schema[name].dataType.typeName() == "string"
-            exprs.append((as_double(name) if is_text else F.col(name).try_cast("double")).alias(name))
+            exprs.append(as_double(name).alias(name))
         elif name == "enrollment_year":
             exprs.append(as_integer(name).alias(name))
         elif name == "customer_lifetime_value":
@@ -57,6 +56,18 @@ def clean_activity(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return df.select(*[_typed(df, name, type_name) for name, type_name in ACTIVITY_COLUMNS], *(extra or []))
 
 
+def clean_with_others(members: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables typed, with any further columns of the exports carried along after their own ones.
+
+    A further column that both tables have is called ``activity_<name>`` on the activity side.
+    """
+    shared = {c: f"activity_{c}" for c in activity.columns if c in members.columns and c != KEY}
+    activity = activity.withColumnsRenamed(shared)
+    own = {*MEMBER_NAMES, *ACTIVITY_NAMES}
+    others = [[f"`{c.replace('`', '``')}`" for c in df.columns if c not in own] for df in (members, activity)]
+    return clean_members(members, extra=others[0]), clean_activity(activity, extra=others[1])
+
+
 def clean_calendar(df: DataFrame) -> DataFrame:
     """Parse the four calendar columns as dates; malformed or impossible days give NULL."""
     return df.select(*[parse_date(name).alias(name) for name in CALENDAR_COLUMNS])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loyalty_lens.model import LoyaltyData, RawTables, clean
-from loyalty_lens.operators.cleaning import clean_activity, clean_calendar, clean_members
+from loyalty_lens.operators.cleaning import clean_activity, clean_calendar, clean_members, clean_with_others
 from loyalty_lens.operators.joins import member_activity
 from loyalty_lens.operators.settlement import member_month_statement
 from loyalty_lens.plans import analyses as A
@@ -147,10 +147,10 @@ def csv_round_trip(spark: SparkSession, raw: RawTables, folder: str) -> DataFram
     for name, df, columns, cleaner in tables:
         path = os.path.join(folder, f"{name}.csv")
         write_table_csv(df, path, _shuffled(columns))
-        from_csv = cleaner(read_text_csv(spark, path, columns))
+        from_csv = cleaner(read_text_csv(spark, path, columns, multi_line=True))
         direct = cleaner(df)
         overlap = multiset_overlap(_text_equal_form(from_csv), _text_equal_form(direct))
-        rows_read = read_text_csv(spark, path).select(F.count(F.lit(1))).scalar()
+        rows_read = read_text_csv(spark, path, multi_line=True).select(F.count(F.lit(1))).scalar()
         parts.append(
             overlap.select(F.lit(name).alias("table_name"), rows_read.cast("bigint").alias("rows_read"), "rows_matching")
         )
@@ -161,7 +161,18 @@ def csv_scan(spark: SparkSession, raw: DataFrame, columns: list[str], cleaner, f
     """A raw table received as header CSV files: written with its columns in another
     order, read back by header name as text, and cleaned."""
     write_table_csv(raw, folder, _shuffled(columns))
-    return cleaner(read_text_csv(spark, folder, columns))
+    return cleaner(read_text_csv(spark, folder, columns, multi_line=True))
+
+
+def join_exports(spark: SparkSession, members_path: str, activity_path: str) -> DataFrame:
+    """The joined table from header CSV exports whose layout may change from file to file.
+
+    Columns may move, and integers may have a fraction. Columns beyond those of the
+    tables are kept as text after their table's own ones, NULL for files that lack them. A file
+    without one of the tables' own columns is an error.
+    """
+    read = {"multi_line": True, "keep_others": True}
+    return member_activity(*clean_with_others(read_members(spark, members_path, **read), read_activity(spark, activity_path, **read)))
 
 
 # File names under which the programme delivers its three tables.
@@ -172,11 +183,15 @@ CSV_INPUT_NAMES = {
 }
 
 
-def read_csv_inputs(spark: SparkSession, input_dir: str, strict: bool = False) -> RawTables:
-    """The three tables from their header CSV files in ``input_dir``, as text."""
+def read_csv_inputs(spark: SparkSession, input_dir: str, strict: bool = False, multi_line: bool = False) -> RawTables:
+    """The three tables from their header CSV files in ``input_dir``, as text, further columns included.
+
+    Only the columns that the landing adds may be absent, unless ``strict`` forbids that too.
+    """
+    how = {"multi_line": multi_line, "keep_others": True}
     return RawTables(
-        members=read_members(spark, os.path.join(input_dir, CSV_INPUT_NAMES["members"]), strict),
-        activity=read_activity(spark, os.path.join(input_dir, CSV_INPUT_NAMES["activity"]), strict),
+        members=read_members(spark, os.path.join(input_dir, CSV_INPUT_NAMES["members"]), strict, **how),
+        activity=read_activity(spark, os.path.join(input_dir, CSV_INPUT_NAMES["activity"]), strict, **how),
         calendar=read_calendar(spark, os.path.join(input_dir, CSV_INPUT_NAMES["calendar"]), strict),
     )
 

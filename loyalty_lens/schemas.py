@@ -44,6 +44,9 @@ ACTIVITY_COLUMNS: list[tuple[str, str]] = [
 # The calendar: four date columns, received as text.
 CALENDAR_COLUMNS: list[str] = ["date", "start_of_the_year", "start_of_the_quarter", "start_of_the_month"]
 
+# Columns that the landing adds to the programme's exports.
+LANDING_COLUMNS: list[str] = ["extracted_at", "loaded_at", "source_file"]
+
 # The seven numeric measures of the correlation matrix, in matrix order.
 MEASURES: list[str] = [
     "salary",

@@ -32,6 +32,11 @@ def test_as_double_reads_decimal_text_only(spark):
     assert got == [72000.0, 72000.0, 72000.0, None, None, None, -53097.0, 0.5, None]
 
 
+def test_as_double_keeps_numbers(spark):
+    assert _values(spark, [12500000.0, 1e-9, None], "v double", as_double) == [12500000.0, 1e-9, None]
+    assert _values(spark, [12500000, -3], "v bigint", as_double) == [12500000.0, -3.0]
+
+
 def test_default_if_null_keeps_nan(spark):
     got = _values(spark, [None, float("nan"), -3.0], "v double", lambda c: default_if_null(c, 0.0))
     assert got[0] == 0.0 and got[1] != got[1] and got[2] == -3.0

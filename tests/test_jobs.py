@@ -172,16 +172,48 @@ def test_report_from_header_csv_files(spark, sf_small):
     assert from_csv == direct
 
 
-def test_lenient_scan_fills_absent_columns(spark):
-    path = os.path.join(fresh(), "members.csv")
-    # Made-up member line with only a few of the extract's columns.
-    spark.createDataFrame([("7", "Ontario", " 50000 ")], "loyalty_number string, province string, salary string") \
-        .write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
-        .option("ignoreTrailingWhiteSpace", "false").csv(path)
+def write_export(spark, path, row: dict, mode="append"):
+    """A made-up export of one line, all of it text."""
+    frame = spark.createDataFrame([tuple(row.values())], ", ".join(f"{name} string" for name in row))
+    frame.coalesce(1).write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def test_only_landing_columns_may_be_absent(spark):
     from loyalty_lens.operators.cleaning import clean_members
+    from loyalty_lens.schemas import MEMBER_NAMES
     from loyalty_lens.sources.csv import read_members
 
+    line = {name: None for name in MEMBER_NAMES if name != "extracted_at"} | {"loyalty_number": "7", "salary": " 50000 "}
+    path, misspelt = os.path.join(fresh(), "members.csv"), os.path.join(fresh(), "members.csv")
+    write_export(spark, path, line)
     row = clean_members(read_members(spark, path, strict=False)).first()
     assert row["loyalty_number"] == 7 and row["salary"] == 50000.0 and row["customer_lifetime_value"] == 0.0
-    with pytest.raises(ValueError):
+    assert row["extracted_at"] is None
+    with pytest.raises(ValueError, match="extracted_at"):
         read_members(spark, path)
+    write_export(spark, misspelt, {("sallary" if name == "salary" else name): value for name, value in line.items()})
+    with pytest.raises(ValueError, match="salary"):
+        read_members(spark, misspelt, strict=False)
+
+
+def test_exports_with_changing_layouts_are_one_table(spark):
+    from loyalty_lens.schemas import ACTIVITY_NAMES, MEMBER_NAMES
+
+    folder = fresh()
+    members, activity = os.path.join(folder, "members"), os.path.join(folder, "activity")
+    member = {name: None for name in MEMBER_NAMES} | {"loyalty_number": "9007199254740993.0", "city": 'St. "J",\nNew Town\\', "enrollment_month": "3.0"}
+    write_export(spark, members, member | {"note": "first", "home": "x"})
+    write_export(spark, members, {"note": None} | member | {"loyalty_number": "8"})
+    row = {name: None for name in ACTIVITY_NAMES} | {"loyalty_number": "9007199254740993", "year": "2017.0", "total_flights": "4.0"}
+    write_export(spark, activity, row)
+    write_export(spark, activity, {"note": "late"} | dict(reversed(row.items())) | {"month": "5"})
+    joined = J.join_exports(spark, members, activity)
+    found = {(r.loyalty_number, r.month): (r.city, r.note, r.home, r.year, r.total_flights, r.activity_note) for r in joined.collect()}
+    assert found == {
+        (9007199254740993, None): (member["city"], "first", "x", 2017, 4, None),
+        (9007199254740993, 5): (member["city"], "first", "x", 2017, 4, "late"),
+        (8, None): (member["city"], None, None, None, None, None),
+    }
+    write_export(spark, activity, {name: value for name, value in row.items() if name != "distance"})
+    with pytest.raises(ValueError, match="distance"):
+        J.join_exports(spark, members, activity)
