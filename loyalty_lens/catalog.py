@@ -13,12 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loyalty_lens.functions.columns import month_start
 from loyalty_lens.model import load_data, load_raw
 from loyalty_lens.operators.cleaning import clean_activity, clean_members
 from loyalty_lens.operators.cleaning import clean_calendar as clean_calendar_text
 from loyalty_lens.operators.members import latest_lines
 from loyalty_lens.operators.settlement import dedupe_activity
 from loyalty_lens.operators.settlement import member_month_statement as _statement
+from loyalty_lens.plans import activity_summaries as Y
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans import approximate as X
 from loyalty_lens.plans import chart_data as C
@@ -360,6 +362,23 @@ def anonymous_member_release(spark: SparkSession, folder: str) -> DataFrame:
     return L.anonymous_member_release(load_data(spark, folder).members)
 
 
+def flying_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose monthly flying rose or fell lastingly, and when."""
+    return L.flying_level_changes(_stmt(spark, folder)[1])
+
+
+def active_members_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that flew in any span of months, from stored monthly summaries.
+
+    Rows loaded in time make the first summaries; late ones are merged into them.
+    """
+    activity, table = load_data(spark, folder).activity, work_folder(spark, "active_members_any_period")
+    late = F.coalesce(F.unix_date(F.to_date("loaded_at")) > F.unix_date(F.add_months(month_start("year", "month"), 2)), F.lit(False))
+    for rows in (activity.where(~late), activity.where(late)):
+        Y.add_to_summaries(spark, table, rows)
+    return Y.active_accounts_by_period(Y.stored_summaries(spark, table))
+
+
 # Jobs that write under the session's checkpoint directory.
 
 def loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,6 +470,17 @@ def clv_regression_model(spark: SparkSession, folder: str) -> DataFrame:
     return ML.clv_regression(members, stmt, model_path=model)
 
 
+def expected_months_enrolled(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of the first three years that each member is expected to stay."""
+    model = os.path.join(work_folder(spark, "expected_months_enrolled"), "model")
+    return ML.expected_months_enrolled(load_data(spark, folder).members, model_path=model)
+
+
+def next_month_flights_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's expected flights next month, and a test of the method on the last known month."""
+    return ML.flights_forecast(_stmt(spark, folder)[1])
+
+
 def promotion_uplift_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Flights per member-month of 2018 enrollment types against standard enrollments."""
     d, stmt = _stmt(spark, folder)

@@ -119,25 +119,79 @@ def points_revision_triangle(activity: DataFrame) -> DataFrame:
     )
 
 
-def membership_survival_curve(members: DataFrame) -> DataFrame:
-    """Kaplan-Meier estimate of the share of members still enrolled, per card tier and months of tenure.
+def membership_tenures(members: DataFrame, columns: list[str]) -> DataFrame:
+    """Months each member has stayed (tenure) and whether they cancelled (left: 1 or 0), with ``columns`` of their latest line.
 
     Current members count as enrolled up to the month of their extract. Members
     without a usable enrollment or cancellation month, or with a cancellation
     before enrollment, are left out.
     """
-    current = latest_lines(members, columns=["loyalty_card", "enrollment_year", "enrollment_month", "cancellation_year", "cancellation_month"])
+    periods = ["enrollment_year", "enrollment_month", "cancellation_year", "cancellation_month"]
+    current = latest_lines(members, columns=[*columns, *[c for c in periods if c not in columns]])
     left = F.col("cancellation_year").isNotNull()
     seen = _utc_day("extracted_at")
     end = F.when(left, F.when(F.col("cancellation_month").between(1, 12), _months("cancellation_year", "cancellation_month"))).otherwise(_months(F.year(seen), F.month(seen)))
     start = F.when(F.col("enrollment_month").between(1, 12), _months("enrollment_year", "enrollment_month"))
-    tenures = current.select("loyalty_card", (end - start).alias("tenure"), left.cast("bigint").alias("left")).where("tenure >= 0")
+    return current.select(KEY, *columns, (end - start).alias("tenure"), left.cast("bigint").alias("left")).where("tenure >= 0")
+
+
+def membership_survival_curve(members: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of members still enrolled, per card tier and months of tenure."""
+    tenures = membership_tenures(members, ["loyalty_card"])
     counts = tenures.groupBy("loyalty_card", "tenure").agg(F.count(F.lit(1)).alias("members"), F.sum("left").alias("cancelled"))
     risk = counts.withColumn("at_risk", F.sum("members").over(Window.partitionBy("loyalty_card").orderBy(F.desc("tenure"))))
     survival = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(Window.partitionBy("loyalty_card").orderBy("tenure"))
     return risk.where("cancelled > 0").select("loyalty_card", F.col("tenure").cast("int").alias("tenure_months"), "at_risk", "cancelled", survival.alias("survival"))
 
 
+def points_by_card_at_time(members: DataFrame, stmt: DataFrame) -> DataFrame:
+    """Points earned and redeemed per month and card tier, each account at the tier it held in that month.
+
+    Of the member's lines up to the end of the month the latest one counts; later ones
+    never do. Months before the first line, and accounts without any, have no card.
+    """
+    line_month = _months(F.year(_utc_day("extracted_at")), F.month(_utc_day("extracted_at")))
+    versions = members.groupBy(KEY, line_month.alias("since")).agg(F.max(F.struct("extracted_at", "loyalty_card")).alias("line"))
+    until = F.lead("since").over(Window.partitionBy(KEY).orderBy("since"))
+    versions = versions.select(KEY, "since", until.alias("until"), "line.loyalty_card")
+    # The statement has one row per account and month, so no account weighs more than its months.
+    months = stmt.select(KEY, "year", "month", _months("year", "month").alias("at"), *[zero_if_missing(c).alias(c) for c in ("points_accumulated", "points_redeemed")])
+    held = (months[KEY] == versions[KEY]) & (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
+    return months.join(versions, held, "left").groupBy("year", "month", "loyalty_card").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("points_accumulated").alias("points_earned"), F.sum("points_redeemed").alias("points_redeemed")
+    )
+
+
+def flying_level_changes(stmt: DataFrame, least_months: int = 6, least_ratio: float = 16.0) -> DataFrame:
+    """Accounts whose monthly flights rose or fell lastingly, and the month of the change.
+
+    An account's months are cut in two where that leaves the smallest squared deviations
+    from the two means, with ``least_months`` or more on each side. The change counts if
+    the variance between the parts is ``least_ratio`` times that within them, per degree of
+    freedom. Months without a statement or without a flight count are skipped.
+    """
+    rows = stmt.where("total_flights is not null").select(KEY, "year", "month", F.col("total_flights").cast("double").alias("flights"))
+    account = Window.partitionBy(KEY)
+    in_order = account.orderBy("year", "month")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # Deviations from the first month keep the sums small and make them exact for whole numbers.
+    rows = rows.withColumn("base", F.first("flights").over(in_order)).withColumn("d", F.col("flights") - F.col("base"))
+    sums = rows.select(
+        KEY, "year", "month", "base", F.count(F.lit(1)).over(account).alias("n"), F.count(F.lit(1)).over(before).alias("n1"),
+        F.sum("d").over(account).alias("s"), F.sum("d").over(before).alias("s1"), F.sum(F.col("d") * F.col("d")).over(account).alias("squares"),
+    ).where((F.col("n1") >= least_months) & (F.col("n") - F.col("n1") >= least_months))
+    n, n1, s, s1 = (F.col(c) for c in ("n", "n1", "s", "s1"))
+    between = s1 * s1 / n1 + (s - s1) * (s - s1) / (n - n1) - s * s / n
+    # Rounding makes equal cuts equal although their divisions differ.
+    sums = sums.withColumn("between", F.round(between, 6)).withColumn("within", F.round(F.col("squares") - s * s / n - between, 6))
+    # Of equal cuts the earliest is the smallest.
+    best = F.min(F.struct("within", "year", "month", "between", (F.col("base") + s1 / n1).alias("flights_before"), (F.col("base") + (s - s1) / (n - n1)).alias("flights_after"), "n"))
+    cuts = sums.groupBy(KEY).agg(best.alias("cut")).select(KEY, "cut.*")
+    return cuts.where((F.col("between") > 0) & (F.col("between") * (F.col("n") - 2) >= least_ratio * F.col("within"))).select(
+        KEY, "year", "month", "flights_before", "flights_after", (F.col("between") / (F.col("between") + F.col("within"))).alias("explained_share")
+    )
+
+
 def two_sided_p(t: float, df: float) -> float:
     """Chance that a Student t variable with ``df`` >= 1 degrees of freedom lies at least as far from 0 as ``t``.
 

@@ -1,4 +1,4 @@
-"""Member models trained with Spark MLlib: behaviour segments, churn and lifetime value.
+"""Member models: behaviour segments, churn, lifetime value, time enrolled and coming flights.
 
 Features are one row per member: the latest extract line joined to
 per-account aggregates of the settled statement. Training and scoring are
@@ -8,17 +8,20 @@ or coefficients) ever reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalty_lens.functions.columns import zero_if_missing
+from loyalty_lens.functions.columns import month_index, zero_if_missing
 from loyalty_lens.operators.members import latest_lines
+from loyalty_lens.plans.lifecycle_analytics import membership_tenures
 from loyalty_lens.schemas import KEY
 
 CATEGORICAL = ["gender", "education", "marital_status", "loyalty_card", "enrollment_type", "province"]
@@ -270,3 +273,92 @@ def promotion_uplift(members: DataFrame, stmt: DataFrame, year: int = 2018, base
         (diff + 1.96 * F.col("_se")).alias("difference_high_95"),
         "unmatched_members",
     )
+
+
+# Time enrolled.
+
+#: Tenures, in months, at which the risk of cancelling may change.
+RISK_STEPS = [0, 1, 3, 6, 12, 24, 36]
+
+
+def expected_months_enrolled(members: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Months of the first three years that each member is expected to stay, from the member's profile.
+
+    The monthly risk of cancelling is constant between RISK_STEPS and multiplied by
+    what the profile adds. A Poisson regression fits it to cancellations and months at risk, so
+    members who are still enrolled count for the months they have stayed, no more.
+    Trained on non-holdout members only; members are those of ``membership_tenures``.
+    """
+    horizon, steps = RISK_STEPS[-1], list(zip(RISK_STEPS, RISK_STEPS[1:]))
+    groups = ["loyalty_card", "enrollment_type", "education"]
+    profile = membership_tenures(members, [*groups, "customer_lifetime_value"]).select(
+        "*", in_holdout().alias("in_holdout"),
+        F.log1p(F.greatest(zero_if_missing("customer_lifetime_value"), F.lit(0.0))).alias("log_clv"),
+    ).fillna("unknown", groups).checkpoint()
+    if profile.where("not in_holdout").isEmpty():
+        return profile.select(KEY, "in_holdout", F.col("tenure").cast("int").alias("tenure_months"), (F.col("left") == 1).alias("cancelled"), F.lit(float(horizon)).alias("expected_months"))
+
+    flags = [f"from_{low}" for low, _ in steps[1:]]
+    spans = F.array(*[F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")) for low, high in steps])
+    risk = profile.select("*", F.inline(spans)).where("tenure >= low").select(
+        "*", F.log(F.least(F.col("tenure") + 1, "high") - F.col("low")).alias("log_months"),
+        ((F.col("left") == 1) & (F.col("tenure") < F.col("high"))).cast("double").alias("cancelled_here"),
+        *[(F.col("low") == low).cast("double").alias(f"from_{low}") for low, _ in steps[1:]],
+    )
+    encoded = [f"{c}_{kind}" for kind in ("index", "vector") for c in groups]
+    stages = [
+        StringIndexer(inputCols=groups, outputCols=encoded[:3], handleInvalid="keep"),
+        OneHotEncoder(inputCols=encoded[:3], outputCols=encoded[3:]),
+        VectorAssembler(inputCols=["log_clv", *flags, *encoded[3:]], outputCol="features"),
+        # The penalty is slight; it settles groups that have no cancellations.
+        GeneralizedLinearRegression(family="poisson", link="log", labelCol="cancelled_here", offsetCol="log_months", regParam=1e-3),
+    ]
+    model = Pipeline(stages=stages).fit(risk.where("not in_holdout"))
+    if model_path:
+        model.write().overwrite().save(model_path)
+
+    # The profile multiplies the risk of every step alike, so one prediction per member is enough.
+    start = profile.withColumns({"log_months": F.lit(0.0), **{f: F.lit(0.0) for f in flags}})
+    added = [0.0, *[float(c) for c in model.stages[-1].coefficients[1 : len(steps)]]]
+    factors = [next(math.exp(a) for a, (low, high) in zip(added, steps) if low <= month < high) for month in range(horizon)]
+    lost = F.array(*[F.lit(sum(factors[: month + 1])) for month in range(horizon)])
+    expected = F.aggregate(lost, F.lit(0.0), lambda total, so_far: total + F.exp(-so_far * F.col("prediction")))
+    return model.transform(start).select(
+        KEY, "in_holdout", F.col("tenure").cast("int").alias("tenure_months"), (F.col("left") == 1).alias("cancelled"), expected.alias("expected_months")
+    )
+
+
+# Coming flights.
+
+def flights_forecast(stmt: DataFrame, memory: float = 0.95, prior_months: float = 3.0, season_weight: float = 1000.0) -> DataFrame:
+    """Expected flights in the month after the last one, and, as a test, in the last one from the months before it.
+
+    An account's forecast is the mean of its earlier months, each month further back weighing
+    ``memory`` times as much. It leans towards the average account as if that were ``prior_months`` more
+    months, and follows the season: how the same month of earlier years compared with
+    the accounts' own means, where fewer than ``season_weight`` observations say little. Accounts are those with a
+    statement in the last month. Both forecasts only read months before their own.
+    """
+    months = stmt.select(KEY, month_index("year", "month").alias("at"), F.col("total_flights").cast("double").alias("flights")).checkpoint()
+    last = months.agg(F.max("at")).first()[0]
+    if last is None:
+        return months.select(KEY, F.lit(0).alias("year"), F.lit(0).alias("month"), F.col("flights").alias("predicted_flights"), F.lit(0).cast("bigint").alias("actual_flights"))
+    accounts = months.where(F.col("at") == last).select(KEY, F.col("flights").cast("bigint").alias("actual"))
+
+    def forecast(target: int, actual) -> DataFrame:
+        known = months.where((F.col("at") < target) & F.col("flights").isNotNull())
+        weight = F.pow(F.lit(memory), F.lit(target - 1) - F.col("at"))
+        means = known.groupBy(KEY).agg(F.sum(weight * F.col("flights")).alias("flown"), F.sum(weight).alias("weight"), F.avg("flights").alias("mean"))
+        # A pooled account flies far more than others and must not set the average.
+        usual = means.agg(F.percentile_approx("mean", 0.999)).first()[0] or 0.0
+        average = means.agg(F.avg(F.least("mean", F.lit(usual)))).first()[0] or 0.0
+        same_month = known.where(F.pmod(F.lit(target) - F.col("at"), F.lit(12)) == 0).join(means.where("mean > 0"), KEY)
+        observed, n = same_month.agg(F.sum(F.col("flights") / F.col("mean")), F.count(F.lit(1))).first()
+        season = ((observed or 0.0) + season_weight) / (n + season_weight)
+        expected = (F.coalesce("flown", F.lit(0.0)) + prior_months * average) / (F.coalesce("weight", F.lit(0.0)) + prior_months)
+        return accounts.join(means, KEY, "left").select(
+            KEY, F.lit(target // 12).alias("year"), F.lit(target % 12 + 1).alias("month"),
+            F.greatest(season * expected, F.lit(0.0)).alias("predicted_flights"), actual.alias("actual_flights"),
+        )
+
+    return forecast(last, F.col("actual")).union(forecast(last + 1, F.lit(None).cast("bigint")))
