@@ -419,6 +419,11 @@ def member_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return Qj.quarantine_members(spark, load_raw(spark, folder), work_folder(spark, "member_quarantine"))
 
 
+def repair_activity_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity rows whose period or flight total was mended, after writing the whole repaired table."""
+    return Qj.repair_activity(spark, load_data(spark, folder).activity, work_folder(spark, "repair_activity_rows"))
+
+
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing each data check of the three raw tables."""
     return Qj.data_quality_summary(load_raw(spark, folder))

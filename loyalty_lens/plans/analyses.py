@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from loyalty_lens.model import LoyaltyData
 from loyalty_lens.operators.aggregates import count_by, mean_by, totals_by
 from loyalty_lens.operators.correlation import correlation_matrix as _correlation
+from loyalty_lens.operators.correlation import joined_correlation_matrix
 from loyalty_lens.operators.filters import complete_cases, select_measures, where_present, where_salaried_with_value
 from loyalty_lens.operators.joins import matched_activity, member_activity, member_line_counts, with_join_weight
 from loyalty_lens.operators.members import latest_lines
@@ -126,8 +127,17 @@ def complete_measure_rows(data: LoyaltyData, columns: list[str] = MEASURES) -> D
 
 
 def correlation_matrix(data: LoyaltyData, columns: list[str] = MEASURES) -> DataFrame:
-    """Pearson correlations of the measures over complete joined rows, one labelled row per measure."""
-    return _correlation(complete_measure_rows(data, columns), columns)
+    """Pearson correlations of the measures over complete joined rows, one labelled row per measure.
+
+    A joined row is complete if its member line and its activity row are.
+    """
+    if data.joined is not None:
+        return _correlation(complete_measure_rows(data, columns), columns)
+    own = [c for c in columns if c in data.members.columns]
+    if own != columns[: len(own)] or not 0 < len(own) < len(columns):
+        return _correlation(complete_measure_rows(data, columns), columns)
+    flown = columns[len(own) :]
+    return joined_correlation_matrix(complete_cases(data.members, own), complete_cases(data.activity, flown), KEY, own, flown)
 
 
 def customer_distribution_by_province(data: LoyaltyData, grain: str = "activity") -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from loyalty_lens.functions.columns import month_start, present_number, two_decimal_label
 from loyalty_lens.model import LoyaltyData
+from loyalty_lens.operators.filters import where_salaried_with_value
+from loyalty_lens.operators.joins import with_join_weight
 from loyalty_lens.plans import analyses as A
-from loyalty_lens.schemas import MEASURES
+from loyalty_lens.schemas import KEY, MEASURES
 
 
 def bar_series(df: DataFrame, chart: str, category: str, value: str) -> DataFrame:
@@ -110,8 +112,8 @@ def line_series(data: LoyaltyData) -> DataFrame:
     return yearly_clv.unionByName(yearly_flights).unionByName(monthly).where(F.col("x_year").isNotNull())
 
 
-def scatter_density(df: DataFrame, chart: str, x: str, y: str, bins: int = 50) -> DataFrame:
-    """Counts of (x, y) points on an equal-width ``bins`` x ``bins`` grid.
+def scatter_density(df: DataFrame, chart: str, x: str, y: str, bins: int = 50, weight: str | None = None) -> DataFrame:
+    """Counts of (x, y) points on an equal-width ``bins`` x ``bins`` grid; a row stands for ``weight`` points.
 
     Points with a NULL or NaN coordinate are left out. Bin i of an axis
     starts at min + (i - 1) * (max - min) / bins; the maximum falls in the
@@ -119,7 +121,7 @@ def scatter_density(df: DataFrame, chart: str, x: str, y: str, bins: int = 50) -
     come from one scalar subquery, so no join or driver round trip is needed.
     """
     points = df.where(present_number(x) & present_number(y)).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), (F.col(weight) if weight else F.lit(1)).alias("_points")
     )
     ranges = points.select(
         F.struct(
@@ -137,9 +139,9 @@ def scatter_density(df: DataFrame, chart: str, x: str, y: str, bins: int = 50) -
         return low + (F.col(b) - 1) * (high - low) / F.lit(bins)
 
     cells = (
-        points.select(binned("_x", "x_min", "x_max").alias("x_bin"), binned("_y", "y_min", "y_max").alias("y_bin"))
+        points.select(binned("_x", "x_min", "x_max").alias("x_bin"), binned("_y", "y_min", "y_max").alias("y_bin"), "_points")
         .groupBy("x_bin", "y_bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_points").cast("bigint").alias("n"))
     )
     return cells.select(
         F.lit(chart).alias("chart"),
@@ -152,10 +154,16 @@ def scatter_density(df: DataFrame, chart: str, x: str, y: str, bins: int = 50) -
 
 
 def scatter_charts(data: LoyaltyData, bins: int = 50) -> DataFrame:
-    """Grids of the two scatter analyses: salary against value, and points redeemed against earned."""
-    salary = scatter_density(A.salary_vs_clv(data), "salary_vs_clv", "salary", "customer_lifetime_value", bins)
+    """Grids of the two scatter analyses: salary against value, and points redeemed against earned.
+
+    Member lines stand for all their joined rows, and the totals per member are kept, as the
+    axis ranges and the cells both read them.
+    """
+    pair = ["salary", "customer_lifetime_value"]
+    lines = with_join_weight(where_salaried_with_value(data.members).select(KEY, *pair), data.activity).checkpoint()
+    salary = scatter_density(lines, "salary_vs_clv", *pair, bins, weight="weight")
     points = scatter_density(
-        A.points_redeemed_vs_accumulated(data),
+        A.points_redeemed_vs_accumulated(data).checkpoint(),
         "points_redeemed_vs_accumulated",
         "total_points_accumulated",
         "total_points_redeemed",
@@ -179,10 +187,6 @@ def correlation_heatmap_cells(data: LoyaltyData) -> DataFrame:
 
 # Reference statements (DuckDB) over the raw tables.
 
-def _strip_order(sql: str) -> str:
-    return sql.rsplit("ORDER BY", 1)[0]
-
-
 MONTHLY_POINTS_DATED_SQL = A.BASE + """
 SELECT year, month,
        CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 THEN make_date(year, month, 1) END AS month_start,
