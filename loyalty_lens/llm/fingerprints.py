@@ -58,13 +58,40 @@ def _text_form(lanes: str) -> Column:
     return F.lower(F.expr(f"concat({wide}, {narrow})"))
 
 
-def _likeness(a: str, b: str) -> Column:
-    """Cosine of the narrow lanes, from 0 to 1; 1 for equal fingerprints."""
+def _likeness(lanes: str, others: str) -> Column:
+    """Cosine of the narrow lanes, from 0 to 1; 1 for equal fingerprints, those of empty texts included."""
+    a, b = _signed(lanes), _signed(others)
+
     def product(x: str, y: str) -> str:
         return f"aggregate(zip_with({x}, {y}, (p, q) -> double(p) * q), 0D, (sum, v) -> sum + v)"
 
     cosine = F.expr(f"try_divide({product(a, b)}, sqrt({product(a, a)}) * sqrt({product(b, b)}))")
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.round(F.coalesce(cosine, F.lit(0.0)), 12)))
+    likeness = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.round(F.coalesce(cosine, F.lit(0.0)), 12)))
+    return F.when(F.col(lanes) == F.col(others), 1.0).otherwise(likeness)
+
+
+def _changed(frame: DataFrame, fingerprint: str, text: str, sign: str) -> DataFrame:
+    """Add the lanes of ``text`` to a fingerprint, or take them off."""
+    def lane(first: int, digits: int) -> str:
+        return f"CAST(conv(substring({fingerprint}, {first} + {digits} * k, {digits}), 16, 10) AS BIGINT)"
+
+    wide = f"array_join(transform(_change.wide, (w, k) -> lpad(hex(({lane(1, 8)} {sign} w) & 4294967295L), 8, '0')), '')"
+    narrow = f"array_join(transform({_signed('_change')}, (s, k) -> lpad(hex(({lane(65, 6)} {sign} s) & 16777215L), 6, '0')), '')"
+    changed = F.when(F.col(text).isNull(), F.col(fingerprint)).otherwise(F.lower(F.expr(f"concat({wide}, {narrow})")))
+    return _with_lanes(frame, text, "_change").withColumn(fingerprint, changed).drop("_change")
+
+
+def insert_paragraphs(frame: DataFrame, fingerprint: str = "fingerprint", paragraphs: str = "inserted") -> DataFrame:
+    """Bring fingerprints up to date after paragraphs (lines of column ``paragraphs``) were put into their texts, wherever that was.
+
+    The texts aren't read. A null changes nothing; an empty text is one empty paragraph.
+    """
+    return _changed(frame, fingerprint, paragraphs, "+")
+
+
+def delete_paragraphs(frame: DataFrame, fingerprint: str = "fingerprint", paragraphs: str = "deleted") -> DataFrame:
+    """Bring fingerprints up to date after paragraphs were taken out of their texts. The reverse of ``insert_paragraphs``."""
+    return _changed(frame, fingerprint, paragraphs, "-")
 
 
 def _id_range(cuts: list) -> Column:
@@ -111,8 +138,8 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next (likeness to the edited text and to the next
-    document, 0 to 1). Null texts count as empty; an empty text is unlike any other
-    and its edited text is empty. A single document is its own next one.
+    document, 0 to 1). Null texts count as empty; an empty text is unlike any but
+    another empty one, and its edited text is empty. A single document is its own next one.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lined = with_next_document(_with_lanes(texts, "text", "lanes"), ["text", "lanes"])
@@ -120,8 +147,8 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     lined = lined.select("doc_id", "lanes", "next_lanes", F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"))
     lined = _with_lanes(lined, "edited", "edited_lanes")
-    own, other, after = _text_form("lanes"), _text_form("edited_lanes"), "next_lanes"
+    own, other = _text_form("lanes"), _text_form("edited_lanes")
     return lined.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), own.alias("fingerprint"), other.alias("edited_fingerprint"),
-        _likeness(_signed("lanes"), _signed("edited_lanes")).alias("near_edited"), _likeness(_signed("lanes"), _signed(after)).alias("near_next"),
+        _likeness("lanes", "edited_lanes").alias("near_edited"), _likeness("lanes", "next_lanes").alias("near_next"),
     )

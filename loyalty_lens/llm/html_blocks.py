@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
+# Every alternative that begins ends too, as the text is searched up to its last ">" only, and no
+# attempt to read attributes goes beyond the next "<". So broken pages take no longer than others.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"<]*\"|'[^'<]*'|[^>\"'])*|[^>]*)>"
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|(?P<open_raw>\Z))"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"<]*\"|'[^'<]*'|[^<>\"'])*+(?=>)|[^>]*)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -23,9 +26,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 _ENDS_BEFORE = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
 
+#: Elements below this depth count as siblings, as in browsers; they add nothing to the path.
+DEEPEST = 256
+
+
 @dataclass
 class Block:
-    """A run of text without a block-level tag in it; ``path`` has tags and the words of class, id and role."""
+    """A run of text without a block-level tag in it; ``path`` has each tag above it, and the words of class, id and role, once."""
 
     text: str
     path: tuple[str, ...]
@@ -40,7 +47,9 @@ def text_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     open_tags: list[str] = []
-    names: list[tuple[str, ...]] = []
+    still_open: Counter[str] = Counter()
+    # The path of each open element; those that add no name share it.
+    paths: list[tuple[str, ...]] = [()]
     parts: list[str] = []
     linked = at = 0
 
@@ -50,8 +59,7 @@ def text_blocks(page: str) -> list[Block]:
             text = "".join(parts)
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             if text:
-                path = tuple(name for above in names for name in above)
-                blocks.append(Block(text, path, min(1.0, linked / len(text))))
+                blocks.append(Block(text, paths[-1], min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
@@ -59,29 +67,42 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         if text:
             parts.append(text)
-            if "a" in open_tags:
+            if still_open["a"]:
                 linked += len(text)
 
-    for match in _MARKUP.finditer(page):
+    def close(tag: str) -> None:
+        while still_open[tag]:
+            closed = open_tags.pop()
+            paths.pop()
+            still_open[closed] -= 1
+            if closed == tag:
+                break
+
+    end, unfinished = page.rfind(">") + 1, False
+    for match in _MARKUP.finditer(page, 0, end):
         add(page[at : match.start()])
         at = match.end()
+        unfinished = match["open_comment"] is not None or match["open_raw"] is not None
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
             end_block()
         if match["close"]:
-            if tag in open_tags:
-                depth = len(open_tags) - 1 - open_tags[::-1].index(tag)
-                del open_tags[depth:], names[depth:]
+            close(tag)
         elif tag not in VOID:
             if _ENDS_BEFORE.get(tag) in open_tags[-4:]:
-                depth = len(open_tags) - 1 - open_tags[::-1].index(_ENDS_BEFORE[tag])
-                del open_tags[depth:], names[depth:]
-            found = _NAMES.findall(match["attributes"] or "") if "=" in (match["attributes"] or "") else ()
-            words = [w for group in found for value in group for w in re.split(r"[\s_-]+", value.lower()) if w]
+                close(_ENDS_BEFORE[tag])
+            above, attributes = paths[-1], match["attributes"] or ""
+            if len(open_tags) < DEEPEST:
+                found = _NAMES.findall(attributes) if "=" in attributes else ()
+                words = [w for group in found for value in group for w in re.split(r"[\s_-]+", value.lower()) if w]
+                new = [name for name in dict.fromkeys((tag, *words)) if name not in above]
+                above = (*above, *new) if new else above
             open_tags.append(tag)
-            names.append((tag, *words))
-    add(page[at:])
+            still_open[tag] += 1
+            paths.append(above)
+    if not unfinished:
+        add(page[at:end] + page[end:].partition("<!--")[0])
     end_block()
     return blocks

@@ -10,6 +10,7 @@ its own documents while they stream by; no document moves between machines.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -56,13 +57,16 @@ class WordTokens:
     """Token ids of texts, asking the tokenizer once for each distinct word.
 
     ``ranks`` are the lines of a byte-level vocabulary: a token in base64 and its id.
+    ``markers`` are texts with an id of their own, such as the end of a document, which
+    crawled text may hold. They are taken out before anything else, as the vocabulary's own tokenizer does.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, markers: tuple[tuple[str, int], ...] = ()):
         import tiktoken
 
         tokens = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
-        self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens=dict(markers))
+        self.markers = [text.encode() for text, _ in markers]
         self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self.token_bytes[list(tokens.values())] = [len(token) for token in tokens]
         self._forget()
@@ -100,10 +104,32 @@ class WordTokens:
         place = np.searchsorted(self.known, hashes)
         self.known, self.start, self.length = (np.insert(a, place, b) for a, b in ((self.known, hashes), (self.start, start), (self.length, length)))
 
+    def _marked(self, chunk: Chunk) -> set[int]:
+        """Texts that hold a marker."""
+        data, rows = chunk.data.tobytes(), set()
+        for marker in self.markers:
+            at = data.find(marker)
+            while at >= 0:
+                row = int(np.searchsorted(chunk.offsets, at, "right")) - 1
+                # What begins in one text and ends in the next is no marker.
+                if at + len(marker) <= chunk.offsets[row + 1]:
+                    rows.add(row)
+                    at = data.find(marker, int(chunk.offsets[row + 1]))
+                else:
+                    at = data.find(marker, at + 1)
+        return rows
+
     def encode(self, chunk: Chunk) -> list[np.ndarray]:
         """The ids of each text of a chunk."""
         if not len(chunk.data):
             return [np.zeros(0, np.uint32)] * len(chunk)
+        ids = self._encode_words(chunk)
+        for row in self._marked(chunk):
+            text = chunk.data[chunk.offsets[row] : chunk.offsets[row + 1]].tobytes().decode("utf-8", "replace")
+            ids[row] = np.array(self.tokenizer.encode(text, allowed_special="all"), np.uint32)
+        return ids
+
+    def _encode_words(self, chunk: Chunk) -> list[np.ndarray]:
         words = _word_cuts(chunk)
         distinct, first, which = np.unique(hash_words(chunk.data, words), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
@@ -122,9 +148,9 @@ class WordTokens:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> WordTokens:
+def _encoder(ranks: bytes, markers: tuple[tuple[str, int], ...]) -> WordTokens:
     """One encoder for all tasks of a worker."""
-    return WordTokens(ranks)
+    return WordTokens(ranks, markers)
 
 
 class Packer:
@@ -198,9 +224,9 @@ class Packer:
 _FIELDS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset", "token_bytes")
 
 
-def _pack_partition(ranks: bytes, id_type: pa.DataType, limits: tuple[int, int, int]):
+def _pack_partition(ranks: bytes, markers: tuple[tuple[str, int], ...], id_type: pa.DataType, limits: tuple[int, int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rows = _encoder(ranks), []
+        encoder, rows = _encoder(ranks, markers), []
         first_sequence = TaskContext.get().partitionId() << 33
 
         def emit(document, start, length, loss, sequence, offset):
@@ -243,16 +269,19 @@ def pack_documents(
     document), sequence_id, offset, and token_bytes (ids as little-endian 32-bit
     integers). Null texts are empty and still have their end token. Repeated rows
     are packed each. The tokenizer file defaults to byte_bpe_50k.tiktoken
-    in TOKENIZER_DIR and is sent to the workers.
+    in TOKENIZER_DIR and is sent to the workers, with the added tokens of the .json file beside it.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(tokenizer_file, "rb") as file:
         ranks = file.read()
+    with open(os.path.splitext(tokenizer_file)[0] + ".json", encoding="utf-8") as file:
+        markers = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
     prompt = F.col("prompt").cast("string") if "prompt" in documents.columns else F.lit(None).cast("string")
     source = documents.select("doc_id", prompt.alias("prompt"), "text")
     id_type = source.schema["doc_id"].dataType.simpleString()
     arrow_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
     limits = (sequence_tokens, most_pieces, most_loss_tokens or sequence_tokens)
     return source.mapInArrow(
-        _pack_partition(ranks, arrow_type, limits),
+        _pack_partition(ranks, markers, arrow_type, limits),
         f"doc_id {id_type}, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_bytes binary",
     )

@@ -210,7 +210,8 @@ def made_layouts(pages: list[list[Block]], kinds: list[np.ndarray], count: int)
         article = articles[random.integers(len(articles))][:20]
         cut = random.integers(0, len(article) + 1)
         inner = [f'<p class="{_MARK}">{t}</p>' for t in article]
-        inner[0] = f'<h{random.integers(1, 4)} class="{_MARK}">{article[0][:80]}</h{1}>' if random.random() < 0.5 else inner[0]
+        level = random.integers(1, 4)
+        inner[0] = f'<h{level} class="{_MARK}">{article[0][:80]}</h{level}>' if random.random() < 0.5 else inner[0]
         if random.random() < 0.4:
             inner.insert(cut, pick(_AFTER_FRAMES, 1))
         frame = _ARTICLE_FRAMES[random.integers(len(_ARTICLE_FRAMES))]
