@@ -1,10 +1,12 @@
 """Find license notices by an exact containment join with notice templates.
 
-Texts are read as blocks of 64 words, each overlapping the next by half, so every
-notice of up to 32 words lies whole in one block. A block matches a template if it
-holds at least 85% of the template's different words. Words are ordered by how many
-documents have them, rarest first; a matching block must hold one of the first few
-words of a template in that order, which leaves almost no blocks to compare.
+A notice is found where a run of words, up to twice as long as a template, holds at least
+85% of the template's different words. Template words are ordered by how many documents
+have them, rarest first. A matching run must hold one of a template's first few words
+in that order, so only the surroundings of those words are looked at. If that word is
+the rarest one there, all other shared words come later in the order; where too few of these
+are near, no run can match. What remains is checked word by word, for every beginning
+of a run, so a notice is found wherever it stands.
 """
 
 from __future__ import annotations
@@ -18,22 +20,48 @@ from pyspark.sql import functions as F
 
 from loyalty_lens.llm.words import LOWER, NOT_ALPHANUMERIC, Chunk, Words, find_words, hash_words, text_chunks
 
-BLOCK_WORDS = 64
 CONTAINMENT = 0.85
+#: A run may be this many times as long as its template, so that other words can stand in between.
+ROOM = 2
 
 #: Phrases that name a license wherever their words follow each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening sentences of common notices, at most half a block long.
+#: Common notices: their opening sentences, which texts often quote alone, and whole paragraphs.
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license version 2 0"),
+    (
+        "apache-2.0",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at unless required by applicable law or agreed to in writing "
+        "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
+    ),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    (
+        "bsd",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer redistributions in binary form must "
+        "reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    ),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("gpl", "licensed under the gnu general public license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    (
+        "gpl",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a "
+        "particular purpose see the gnu general public license for more details",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and "
+        "this permission notice appear in all copies",
+    ),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    (
+        "mit",
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of "
+        "the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    ),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
 
@@ -82,53 +110,67 @@ def word_frequencies(documents: DataFrame) -> np.ndarray:
 
 
 class TemplateIndex:
-    """The rare first words of every template, and how to check a block against it."""
+    """The words of every template from the rarest on, and how to find runs that hold enough of them."""
 
     def __init__(self, frequency: np.ndarray):
         self.vocabulary = _vocabulary()
         rank = np.argsort(np.argsort(frequency, kind="stable"))
-        self.holds = np.zeros((len(TEMPLATES), len(self.vocabulary)), bool)
-        self.prefix = np.zeros((len(self.vocabulary), len(TEMPLATES)), bool)
+        #: Place of each vocabulary word in each template's order, or -1; the last column stands for all other words.
+        self.place = np.full((len(TEMPLATES), len(self.vocabulary) + 1), -1)
+        self.sizes, self.widths = [], []
         for t, (_, text) in enumerate(TEMPLATES):
-            own = np.unique(_positions(_hashes(text), self.vocabulary))
-            self.holds[t, own] = True
-            own = own[np.argsort(rank[own])]
-            # A block that lacks all of these has too few of the others.
-            self.prefix[own[: len(own) - self.needed(len(own)) + 1], t] = True
-        self.sizes = self.holds.sum(1)
-
-    @staticmethod
-    def needed(size: int) -> int:
-        return int(np.ceil(CONTAINMENT * size - 1e-9))
+            hashes = _hashes(text)
+            own = np.unique(_positions(hashes, self.vocabulary))
+            self.place[t, own[np.argsort(rank[own])]] = np.arange(len(own))
+            self.sizes.append(len(own))
+            self.widths.append(ROOM * len(hashes))
 
     def matches(self, words: Words, hashes: np.ndarray, rows: int) -> list[tuple[int, int, int, float]]:
-        """(row, template, first word of the block, containment) of every block that matches a template."""
-        at = _positions(hashes, self.vocabulary)
-        rare = np.flatnonzero((at >= 0) & self.prefix.any(1)[at])
-        if not len(rare):
-            return []
-        counts = words.per_row(rows)
-        first = np.cumsum(counts) - counts
-        half = BLOCK_WORDS // 2
-        word, template = np.nonzero(self.prefix[at[rare]])
-        word = rare[word]
-        block = (word - first[words.row[word]]) // half
-        pairs = np.stack([np.tile(words.row[word], 2), np.concatenate([block, block - 1]), np.tile(template, 2)], 1)
-        row, block, template = np.unique(pairs[pairs[:, 1] >= 0], axis=0).T
-        begin = first[row] + block * half
-        length = np.minimum(BLOCK_WORDS, first[row] + counts[row] - begin)
-        enough = length >= np.ceil(CONTAINMENT * self.sizes - 1e-9)[template]
-        found = []
-        for part in np.array_split(np.flatnonzero(enough), 1 + len(row) // 20_000):
-            inside = np.arange(BLOCK_WORDS) < length[part, None]
-            ids = np.where(inside, at[np.minimum(begin[part, None] + np.arange(BLOCK_WORDS), len(at) - 1)], -1)
-            present = np.zeros((len(part), len(self.vocabulary) + 1), bool)
-            np.put_along_axis(present, ids, True, 1)
-            share = (present[:, :-1] & self.holds[template[part]]).sum(1) / self.sizes[template[part]]
-            for k in np.flatnonzero(share >= CONTAINMENT - 1e-9):
-                found.append((int(row[part[k]]), int(template[part[k]]), int(block[part[k]]) * half, float(share[k])))
+        """(row, template, first word, containment) of the best run of each notice; runs of one template don't overlap."""
+        at, found = _positions(hashes, self.vocabulary), []
+        seen = np.bincount(at + 1, minlength=len(self.vocabulary) + 1)[1:] > 0
+        ends = np.cumsum(words.per_row(rows))
+        starts = ends - words.per_row(rows)
+        for t, (size, width) in enumerate(zip(self.sizes, self.widths)):
+            needed = int(np.ceil(CONTAINMENT * size - 1e-9))
+            # A run that lacks all words of the prefix has too few of the others.
+            prefix = size - needed + 1
+            if not (seen & (self.place[t, :-1] >= 0) & (self.place[t, :-1] < prefix)).any():
+                continue
+            place = self.place[t, at]
+            hits = np.flatnonzero((place >= 0) & (place < prefix))
+            low, high = np.maximum(hits - width + 1, starts[words.row[hits]]), np.minimum(hits + width, ends[words.row[hits]])
+            possible = np.zeros(len(hits), bool)
+            for p in np.unique(place[hits]):
+                later = np.concatenate([[0], np.cumsum(place > p)])
+                possible |= (place[hits] == p) & (later[high] - later[low] + 1 >= needed)
+            best: dict[int, list] = {}
+            chosen = np.flatnonzero(possible)
+            for part in np.array_split(chosen, 1 + len(chosen) * width // 500_000):
+                begin, share = self._best_runs(place, low[part], high[part], size, width)
+                for row, first, value in zip(words.row[hits[part]], begin - starts[words.row[hits[part]]], share):
+                    if value >= CONTAINMENT - 1e-9:
+                        runs = best.setdefault(int(row), [])
+                        if not runs or first >= runs[-1][0] + width:
+                            runs.append((int(first), float(value)))
+                        elif value > runs[-1][1]:
+                            runs[-1] = (int(first), float(value))
+            found += [(row, t, first, value) for row, runs in best.items() for first, value in runs]
         return found
 
+    @staticmethod
+    def _best_runs(place: np.ndarray, low: np.ndarray, high: np.ndarray, size: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of the runs of ``width`` words within each range: where the one with most template words begins, and its share of them."""
+        cells = low[:, None] + np.arange(2 * width - 1)
+        near = np.where(cells < high[:, None], place[np.minimum(cells, len(place) - 1)], -1)
+        held = np.zeros((len(low), width), np.int32)
+        for word in range(size):
+            upto = np.zeros((len(low), 2 * width), np.int32)
+            np.cumsum(near == word, axis=1, out=upto[:, 1:])
+            held += upto[:, width:] > upto[:, :width]
+        first = held.argmax(axis=1) if len(low) else np.zeros(0, int)
+        return low + first, held[np.arange(len(low)), first] / size
+
 
 _MATCH = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("containment", pa.float64())])
 
@@ -139,7 +181,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_base (places of a phrase), first_word and last_word
     (first and last place, counted in words; null without any), base_labels,
     labels (notices too), score (the best containment; 1 with a phrase) and notices:
-    label, first word and containment of each matching block. Null and empty texts
+    label, first word and containment of each notice. Null and empty texts
     have no words. Repeated rows get equal results.
     """
     index = TemplateIndex(word_frequencies(documents))

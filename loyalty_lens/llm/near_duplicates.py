@@ -12,8 +12,9 @@ Buckets are not expanded into pairs. Every set is first compared with the best
 connected member of its buckets, usually the text that the others were copied
 from, and joined with it if they are similar. After that, only sets that are
 still apart from the main component of a bucket are compared with its other
-members. Comparisons are made on the full sets, in blocks of bounded size, and
-only links leave a block.
+members, in blocks of bounded size, and only links leave a block. Two sets of a block
+are compared in full if they share one of their rarest shingles, which pages that merely
+have a template in common don't.
 """
 
 from __future__ import annotations
@@ -135,6 +136,22 @@ def _set_batches(shingle: int):
     return run
 
 
+def _rarest(values: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each set that a similar set can't lack altogether, and their owners.
+
+    Shingles are ordered by the number of sets that have them. If two sets are
+    similar, they also share one of the first few of each in that order. What pages of one template
+    share is common and comes last, so they don't meet here.
+    """
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    order = np.lexsort((which, counts[which], owner))
+    starts = np.cumsum(sizes) - sizes
+    # Similar sets share at least this share of the larger one.
+    needed = -(-percent * sizes // 100)
+    first = order[np.arange(len(order)) - np.repeat(starts, sizes) <= np.repeat(sizes - needed, sizes)]
+    return values[first], owner[first]
+
+
 def _similar_in_block(percent: int):
     """Links between the components of similar sets, one set from each side of a block."""
 
@@ -144,25 +161,33 @@ def _similar_in_block(percent: int):
         code = component.dictionary_encode().indices.to_numpy()
         left = block["left"].to_numpy()
         shingles = block["shingles"].combine_chunks()
-        sizes = shingles.value_lengths().to_numpy()
+        sizes = shingles.value_lengths().to_numpy().astype(np.int64)
         ends = np.cumsum(sizes)
         values, owner = shingles.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-
-        # The right side by shingle: each one's sets stand next to each other.
-        right = ~left[owner]
-        order = np.argsort(values[right])
-        holders = owner[right][order]
-        known, first, count = np.unique(values[right][order], return_index=True, return_counts=True)
+        rare, rare_owner = _rarest(values, owner, sizes, percent)
+        rare_ends = np.searchsorted(rare_owner, np.arange(len(sizes)), "right")
+
+        # The right side by rare shingle: each one's sets stand next to each other.
+        right = ~left[rare_owner]
+        order = np.argsort(rare[right])
+        holders = rare_owner[right][order]
+        known, first, count = np.unique(rare[right][order], return_index=True, return_counts=True)
         links = [np.zeros((0, 2), np.int64)]
         for row in np.flatnonzero(left) if len(known) else []:
-            wanted = values[ends[row] - sizes[row] : ends[row]]
+            wanted = rare[rare_ends[row - 1] if row else 0 : rare_ends[row]]
             at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
             at = at[known[at] == wanted]
             runs = count[at]
-            places = np.repeat(first[at] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-            shared = np.bincount(holders[places], minlength=len(sizes))
-            near = (shared > 0) & (100 * shared >= percent * (sizes + sizes[row] - shared)) & (code != code[row])
-            others = np.flatnonzero(near)
+            met = np.unique(holders[np.repeat(first[at] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())])
+            met = met[(code[met] != code[row]) & (100 * np.minimum(sizes[met], sizes[row]) >= percent * np.maximum(sizes[met], sizes[row]))]
+            if not len(met):
+                continue
+            # The full sets decide.
+            own, theirs = np.sort(values[ends[row] - sizes[row] : ends[row]]), sizes[met]
+            compared = values[np.repeat(ends[met] - np.cumsum(theirs), theirs) + np.arange(theirs.sum())]
+            held = own[np.minimum(np.searchsorted(own, compared), len(own) - 1)] == compared
+            shared = np.bincount(np.repeat(np.arange(len(met)), theirs), held, len(met))
+            others = met[100 * shared >= percent * (theirs + sizes[row] - shared)]
             others = others[np.unique(code[others], return_index=True)[1]]
             links.append(np.stack([np.full(len(others), row), others], 1))
         links = np.concatenate(links)

@@ -6,12 +6,16 @@ with the lexicon's trie once; the result is one transition table that reads the
 of all texts in step, whatever the size of the lexicon. Each hit is weighed by its
 surroundings: between quotation marks it counts as reported speech, next to other hits
 or to a form of address as abuse.
+
+A quotation reaches from one mark to the next one of its line, whatever their kind, as
+languages differ in which mark opens and which closes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +25,14 @@ from pyspark.sql import functions as F
 from loyalty_lens.llm.quality_model import labelled_sample
 from loyalty_lens.llm.words import LOWER, NOT_ALPHANUMERIC, Chunk, find_words, hash_words, text_chunks
 
-#: Labelled documents to fit the weights to at most, per label value, and the longest lexicon.
+#: Labelled documents to fit the weights to at most, per label value.
 SAMPLE_PER_LABEL = 3000
-LEXICON_SIZE = 200
 #: Shortest word that may be misspelled, and shortest stem.
 FUZZY_LENGTH, STEM_LENGTH = 5, 3
 #: Words on each side of a hit that say how it is meant.
 CONTEXT_WORDS = 12
 ADDRESS = ("you", "your", "youre", "tu", "toi", "vous", "du", "dich", "ihr", "usted", "eres")
-QUOTES = np.isin(np.arange(256), [ord('"')])
+QUOTES = np.array([ord(mark) for mark in '"“”„«»'])
 
 DEAD, STEM = 0, 1
 EXACT_HIT, FUZZY_HIT, STEM_HIT = 1, 2, 3
@@ -47,7 +50,7 @@ def learn_lexicon(labelled: DataFrame) -> list[tuple[str, bool]]:
     long as that loses no documents: so a single word stays whole, a family of words
     becomes its stem.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]{3,40}"), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F\xAB\xBB\x{2000}-\x{206F}]{3,40}"), F.lit(0)))
     ends = F.transform(words, lambda w: F.concat(w, F.lit("$")))
     beginnings = F.flatten(F.transform(ends, lambda w: F.transform(F.sequence(F.lit(STEM_LENGTH), F.length(w) - 1), lambda n: F.substring(w, F.lit(1), n))))
     parts = labelled.select("label", ends.alias("ends"), F.array_sort(beginnings).alias("sorted"))
@@ -64,68 +67,74 @@ def learn_lexicon(labelled: DataFrame) -> list[tuple[str, bool]]:
     both = F.col("a") + F.col("b")
     surplus = F.col("a") * F.log(F.col("a") / (both * rate)) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (both * (1 - rate)))).otherwise(0.0)
     strong = (surplus >= 12) & (F.col("b") / clean <= 0.05 * F.col("a") / toxic)
-    found = {r.part: r.a for r in counted.where(strong).orderBy(F.desc("a"), "part").limit(100 * LEXICON_SIZE).collect()}
+    found = {r.part: r.a for r in counted.where(strong).collect()}
     children: dict[str, list[str]] = {}
     for part in found:
         children.setdefault(part[:-1], []).append(part)
-    chosen: dict[str, int] = {}
+    chosen: set[str] = set()
+    begun: set[str] = set()
     for part in sorted(found, key=lambda p: (len(p), p)):
-        if any(part[:n] in chosen for n in range(STEM_LENGTH, len(part) + 1)) or any(part.startswith(c) or c.startswith(part) for c in chosen):
+        if part in begun or any(part[:n] in chosen for n in range(STEM_LENGTH, len(part) + 1)):
             continue
         longer = part
         while longer in children and found[best := max(children[longer], key=found.get)] >= 0.95 * found[part]:
             longer = best
-        chosen[longer] = found[longer]
-    top = sorted(chosen, key=lambda p: (-chosen[p], p))[:LEXICON_SIZE]
-    return [(p.rstrip("$"), p.endswith("$")) for p in top]
+        chosen.add(longer)
+        begun.update(longer[:n] for n in range(STEM_LENGTH, len(longer) + 1))
+    return [(p.rstrip("$"), p.endswith("$")) for p in sorted(chosen)]
 
 
 @dataclass
 class Automaton:
-    """Transitions by state and byte class, and the kind of hit if a word ends in a state."""
+    """Transitions by state and letter, and the kind of hit if a word ends in a state."""
 
-    byte_class: np.ndarray
+    letters: np.ndarray
     step: np.ndarray
     hit: np.ndarray
 
+    @cached_property
+    def column(self) -> np.ndarray:
+        """Column of ``step`` for every character; 0 for those that no entry has."""
+        columns = np.zeros(0x110000, np.int32)
+        columns[self.letters] = np.arange(1, len(self.letters) + 1)
+        return columns
+
 
 def build_automaton(lexicon: list[tuple[str, bool]]) -> Automaton:
     """Intersect the lexicon's trie with the automaton for one edit, and make the result deterministic.
 
     A state is the set of (trie node, edits so far) that a word's beginning can stand
-    for. Edits are counted in UTF-8 bytes; stems and short words take none.
+    for. Stems and short words take no edits.
     """
     children, is_end, takes_edits = [{}, {}], [False, False], [False, True]
     stems: set[int] = set()
     for text, whole in lexicon:
         for root in (0, 1) if whole and len(text) >= FUZZY_LENGTH else (0,):
             node = root
-            for byte in text.encode():
-                if byte not in children[node]:
-                    children[node][byte] = len(children)
+            for letter in map(ord, text):
+                if letter not in children[node]:
+                    children[node][letter] = len(children)
                     children.append({})
                     is_end.append(False)
                     takes_edits.append(bool(root))
-                node = children[node][byte]
+                node = children[node][letter]
             if whole:
                 is_end[node] = True
             else:
                 stems.add(node)
-    letters = sorted({byte for node in children for byte in node})
-    byte_class = np.zeros(256, np.int32)
-    byte_class[letters] = np.arange(1, len(letters) + 1)
+    letters = sorted({letter for node in children for letter in node})
 
-    def follow(state: frozenset, byte: int) -> frozenset:
+    def follow(state: frozenset, letter: int) -> frozenset:
         reached = set()
         for node, edits in state:
-            if byte in children[node]:
-                reached.add((children[node][byte], edits))
+            if letter in children[node]:
+                reached.add((children[node][letter], edits))
             if takes_edits[node] and not edits:
                 reached.add((node, 1))
                 for skipped in children[node].values():
                     reached.add((skipped, 1))
-                    if byte in children[skipped]:
-                        reached.add((children[skipped][byte], 1))
+                    if letter in children[skipped]:
+                        reached.add((children[skipped][letter], 1))
         return frozenset(x for x in reached if not (x[1] and (x[0], 0) in reached))
 
     def kind(state: frozenset) -> int:
@@ -138,8 +147,8 @@ def build_automaton(lexicon: list[tuple[str, bool]]) -> Automaton:
     numbers, waiting, rows, hits = {start: 2}, [start], [[DEAD] * (len(letters) + 1), [STEM] * (len(letters) + 1)], [0, STEM_HIT]
     for state in waiting:
         row = []
-        for byte in [-1, *letters]:
-            after = follow(state, byte)
+        for letter in [-1, *letters]:
+            after = follow(state, letter)
             if any(node in stems for node, _ in after):
                 row.append(STEM)
                 continue
@@ -149,25 +158,61 @@ def build_automaton(lexicon: list[tuple[str, bool]]) -> Automaton:
             row.append(numbers[after] if after else DEAD)
         rows.append(row)
         hits.append(kind(state))
-    return Automaton(byte_class, np.array(rows, np.int32), np.array(hits, np.int8))
+    return Automaton(np.array(letters, np.int64), np.array(rows, np.int32), np.array(hits, np.int8))
+
+
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 bytes, and before each byte the number of characters that begin before it."""
+    begins = (data & 0xC0) != 0x80
+    at = np.flatnonzero(begins)
+    padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int32)
+    points, tail = padded[at], [padded[at + k] & 0x3F for k in (1, 2, 3)]
+    for least, bits, more in ((0xC0, 0x1F, 1), (0xE0, 0x0F, 2), (0xF0, 0x07, 3)):
+        wide = np.flatnonzero(padded[at] >= least)
+        value = padded[at[wide]] & bits
+        for k in range(more):
+            value = value << 6 | tail[k][wide]
+        points[wide] = value
+    return np.minimum(points, 0x10FFFF), np.concatenate([[0], np.cumsum(begins)])
 
 
-def match_words(automaton: Automaton, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Kind of hit of each word, 0 for none. All words move one byte at a time; those that can match nothing drop out."""
+def _blank_marks(data: np.ndarray, points: np.ndarray, before: np.ndarray) -> None:
+    """Turn the bytes of typographic punctuation into spaces, so that it ends words as ASCII punctuation does."""
+    general, guillemets = (points >= 0x2000) & (points <= 0x206F), np.isin(points, [0xAB, 0xBB])
+    if general.any() or guillemets.any():
+        at = np.flatnonzero(np.diff(before))
+        for k in range(3):
+            data[at[general] + k] = 0x20
+        for k in range(2):
+            data[at[guillemets] + k] = 0x20
+
+
+def match_words(automaton: Automaton, points: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Kind of hit of each word, 0 for none. All words move one character at a time; those that can match nothing drop out."""
     state = np.full(len(begin), 2, np.int32)
     active, at = np.arange(len(begin)), 0
     while len(active):
-        state[active] = automaton.step[state[active], automaton.byte_class[data[begin[active] + at]]]
+        state[active] = automaton.step[state[active], automaton.column[points[begin[active] + at]]]
         at += 1
         active = active[(state[active] > STEM) & (end[active] - begin[active] > at)]
     return automaton.hit[state]
 
 
+def quoted_places(points: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each place stands between two quotation marks of its line. ``starts`` are the texts' first characters."""
+    marks = np.concatenate([[0], np.cumsum(np.isin(points, QUOTES))])
+    lines = np.unique(np.concatenate([starts, np.flatnonzero(points == ord("\n")), [len(points)]]))
+    line = np.searchsorted(lines, places, "right")
+    return ((marks[places] - marks[lines[line - 1]]) % 2 == 1) & (marks[lines[line]] > marks[places])
+
+
 def hit_features(chunk: Chunk, automaton: Automaton) -> np.ndarray:
     """Per text of a chunk: damped counts of its hits by kind and surroundings."""
     data = LOWER[chunk.data]
+    points, before = characters(data)
+    _blank_marks(data, points, before)
     words = find_words(Chunk(chunk.first, data, chunk.offsets), NOT_ALPHANUMERIC)
-    kinds = match_words(automaton, data, words.begin, words.end)
+    kinds = match_words(automaton, points, before[words.begin], before[words.end])
     hits = np.flatnonzero(kinds)
     counts = np.zeros((len(chunk), N_FEATURES))
     if not len(hits):
@@ -177,10 +222,7 @@ def hit_features(chunk: Chunk, automaton: Automaton) -> np.ndarray:
     first = (np.cumsum(per_row) - per_row)[row]
     low = np.maximum(hits - CONTEXT_WORDS, first)
     high = np.minimum(hits + CONTEXT_WORDS, first + per_row[row] - 1)
-    quotes = np.concatenate([[0], np.cumsum(QUOTES[data])])
-    before = quotes[words.begin[hits]] - quotes[words.begin[low]]
-    after = quotes[words.end[high]] - quotes[words.end[hits]]
-    quoted = (before % 2 == 1) & (after % 2 == 1)
+    quoted = quoted_places(points, before[words.begin[hits]], before[chunk.offsets])
     text = np.frombuffer(" ".join(ADDRESS).encode(), np.uint8)
     forms = hash_words(text, find_words(Chunk(0, text, np.array([0, len(text)]))))
     upto = np.concatenate([[0], np.cumsum(kinds > 0)])

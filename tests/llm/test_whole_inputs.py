@@ -13,6 +13,7 @@ import pytest
 
 from loyalty_lens.llm.fingerprints import delete_paragraphs, fingerprint_documents, insert_paragraphs
 from loyalty_lens.llm.html_blocks import text_blocks
+from loyalty_lens.llm.near_duplicates import near_duplicate_groups
 from loyalty_lens.llm.packing import pack_documents
 
 
@@ -82,3 +83,22 @@ def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
     deleted = delete_paragraphs(after.join(more, "doc_id"), paragraphs="paragraph")
     assert {tuple(r)[:2] for r in inserted.collect()} == {tuple(r) for r in after.collect()}
     assert {tuple(r)[:2] for r in deleted.collect()} == {tuple(r) for r in before.collect()}
+
+
+def test_pages_of_a_template_are_not_all_compared(spark):
+    """Made-up pages that share half of their words, and a few real near copies among them."""
+    draw, template = random.Random(7), " ".join(f"menu{k}" for k in range(100))
+
+    def pages(n: int) -> dict[int, str]:
+        texts = {k: f"{template} {' '.join(f'word{draw.randrange(10**9)}' for _ in range(70))}" for k in range(n)}
+        return texts | {n + k: texts[k] + " more" for k in range(0, n, 100)}
+
+    took = {}
+    for n in (1000, 4000):
+        texts = pages(n)
+        docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+        start = time.perf_counter()
+        found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, shingle=2).collect()}
+        took[n] = time.perf_counter() - start
+        assert found == {k: k - n if k >= n else k for k in texts}
+    assert took[4000] < 3 * took[1000] + 10
