@@ -21,6 +21,8 @@ from loyalty_lens.llm.words import LOWER, Chunk, find_words, hash_words, text_ch
 PASSAGE_WORDS = 80
 #: Labelled documents to learn from at most, per label value.
 SAMPLE_PER_LABEL = 3000
+#: Passages to learn from at most in each of them, spread over the text. Scores read all passages.
+SAMPLE_PASSAGES = 64
 HIDDEN, ATTENTION = 24, 12
 
 #: Character classes whose successions describe a passage.
@@ -133,10 +135,12 @@ def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for chunk in text_chunks(batch.column("text")):
             features, rows = encode_passages(chunk)
+            ends = np.cumsum(np.bincount(rows, minlength=len(chunk)))
+            bags = [features[np.unique(np.linspace(start, end - 1, SAMPLE_PASSAGES).astype(int))] for start, end in zip(np.append(0, ends), ends)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(chunk.first, len(chunk)), batch.column("label").slice(chunk.first, len(chunk)),
-                    pa.array([features[rows == i].astype(np.float16).tobytes() for i in range(len(chunk))], pa.binary()),
+                    pa.array([bag.astype(np.float16).tobytes() for bag in bags], pa.binary()),
                 ],
                 ["doc_id", "label", "passages"],
             )
@@ -145,8 +149,8 @@ def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train_quality_model(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_PER_LABEL) -> AttentionModel | None:
     """Fit a model to labels.quality; None without labelled documents of both kinds.
 
-    Spark encodes the sample, whose size is bounded by ``most``; the driver fits the
-    network. Both label values count by their share among the labels.
+    Spark encodes the sample, whose size is bounded by ``most`` and SAMPLE_PASSAGES, however
+    long the texts are; the driver fits the network. Both label values count by their share among the labels.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     sample = labelled_sample(documents, labels, "quality", most)
