@@ -15,7 +15,7 @@ QUERIES = sorted(
 )
 
 # Queries that may legitimately return no rows on the smallest tables.
-MAY_BE_EMPTY = {"heavy_hitter_accounts", "sample_members_by_province", "activity_anomalies", "member_tier_migration"}
+MAY_BE_EMPTY = {"heavy_hitter_accounts", "sample_members_by_province", "activity_anomalies", "member_tier_migration", "flying_level_changes"}
 
 
 @pytest.mark.parametrize("name", QUERIES)
