@@ -49,13 +49,32 @@ def _same_source(left: str, right: str) -> Column:
     return F.col(f"{left}.source").eqNullSafe(F.col(f"{right}.source"))
 
 
+def join_by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Inner join of many rows with at most one row per source, without dealing a large source to one task.
+
+    A source is large if it holds more than one part in n of the rows, n being the number of
+    shuffle partitions. So there are fewer than n large ones, and they are broadcast. The
+    rows of all others are shuffled by source.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = counts.agg(F.sum("n_rows")).first()[0] or 0
+    large = counts.where(F.col("n_rows") * n > total).select("source", F.lit(True).alias("large"))
+    marked = sources.alias("s").join(F.broadcast(large).alias("l"), _same_source("s", "l"), "left").select("s.*", "large").checkpoint()
+    columns = [F.col(f"r.{c}") for c in rows.columns] + [F.col(f"s.{c}") for c in sources.columns if c != "source"]
+    few = F.broadcast(marked.where("large"))
+    of_large = rows.alias("r").join(few.alias("s"), _same_source("r", "s")).select(*columns)
+    others = rows.alias("r").join(few.alias("s"), _same_source("r", "s"), "left_anti")
+    return of_large.union(others.join(marked.where("large is null").alias("s"), _same_source("r", "s")).select(*columns))
+
+
 def hash_thresholds(documents: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source the hash below which its documents fill the budget: columns source, threshold.
 
     ``documents`` has source, size and hash; ``budgets`` has source and budget.
     The single document at the edge is inside if at least half of it fits.
     """
-    rest = documents.where("size > 0")
+    filled = rest = documents.where("size > 0")
     edges = budgets.select("source", "budget", F.lit(0).cast("bigint").alias("prefix"))
     done = None
     for level in range(1, HASH_BITS // LEVEL_BITS + 1):
@@ -78,7 +97,7 @@ def hash_thresholds(documents: DataFrame, budgets: DataFrame) -> DataFrame:
         edges = found.where("members > 1").select("source", "budget", "prefix")
         if last or edges.isEmpty():
             return done
-        rest = rest.alias("d").join(edges.alias("e"), _same_source("d", "e") & (F.shiftright("d.hash", shift) == F.col("prefix"))).select("d.*")
+        rest = join_by_source(filled, edges.select("source", "prefix")).where(F.shiftright("hash", shift) == F.col("prefix")).drop("prefix")
     return done
 
 
@@ -100,6 +119,6 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed:
     thresholds = hash_thresholds(sized, targets.select("source", "budget"))
     plan = targets.alias("t").join(thresholds.alias("h"), _same_source("t", "h"), "left").select("t.*", "threshold")
     copies = F.col("whole") + F.coalesce(F.col("hash") < F.col("threshold"), F.lit(False)).cast("bigint")
-    return sized.alias("d").join(plan.alias("p"), _same_source("d", "p")).select(
-        "doc_id", "d.source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+    return join_by_source(sized, plan).select(
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )

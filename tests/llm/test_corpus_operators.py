@@ -13,7 +13,7 @@ from loyalty_lens.llm.components import connected_components
 from loyalty_lens.llm.fingerprints import fingerprint_documents
 from loyalty_lens.llm.html_blocks import text_blocks
 from loyalty_lens.llm.licenses import find_licenses
-from loyalty_lens.llm.mixing import mix_sources
+from loyalty_lens.llm.mixing import join_by_source, mix_sources
 from loyalty_lens.llm.near_duplicates import near_duplicate_groups
 from loyalty_lens.llm.packing import pack_documents
 from loyalty_lens.llm.page_text import extract_main_text, sample_pages, train_labeller
@@ -147,6 +147,14 @@ def test_private_keys_are_masked_whole(spark):
     assert f"private_key:12:{texts[2].index(lines[-1]) + len(lines[-1])}" in spans[2]
 
 
+def test_large_small_and_absent_sources_meet_their_row(spark):
+    names = ["big"] * 60 + [None] * 30 + [f"s{i}" for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(names)), "doc_id long, source string")
+    sources = spark.createDataFrame([(n, f"plan of {n}") for n in set(names) - {"s0"}], "source string, plan string")
+    joined = [tuple(r) for r in join_by_source(rows, sources).collect()]
+    assert sorted(joined, key=lambda r: r[0]) == [(i, n, f"plan of {n}") for i, n in enumerate(names) if n != "s0"]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), "en", "abc"[i % 3], 0, 0, 0.0, True) for i in range(3000)]
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
