@@ -19,9 +19,9 @@ NEW, OLD = dt.datetime(2019, 1, 1), dt.datetime(2018, 12, 1)
 # Member 1 moved from Ontario to Quebec; member 4 never flew.
 MEMBERS = [
     {"loyalty_number": 1, "extracted_at": OLD, "province": "Ontario", "loyalty_card": "Star", "enrollment_year": "2016", "salary": "10", "customer_lifetime_value": 9.0},
-    {"loyalty_number": 1, "extracted_at": NEW, "province": "Quebec", "loyalty_card": "Nova", "enrollment_year": "2016", "salary": "59999", "customer_lifetime_value": 100.0},
-    {"loyalty_number": 2, "extracted_at": NEW, "province": "Quebec", "loyalty_card": "Nova", "enrollment_year": "2016", "salary": "-4000", "customer_lifetime_value": 300.0, "cancellation_year": 2018},
-    {"loyalty_number": 3, "extracted_at": NEW, "loyalty_card": "Star", "enrollment_year": "2017.0", "salary": "40000"},
+    {"loyalty_number": 1, "extracted_at": NEW, "province": "Quebec", "loyalty_card": "Nova", "enrollment_year": "2016", "salary": "59999", "enrollment_month": 3, "enrollment_type": "Standard", "customer_lifetime_value": 100.0},
+    {"loyalty_number": 2, "extracted_at": NEW, "province": "Quebec", "loyalty_card": "Nova", "enrollment_year": "2016", "salary": "-4000", "enrollment_month": 3, "enrollment_type": "Standard", "customer_lifetime_value": 300.0, "cancellation_year": 2018},
+    {"loyalty_number": 3, "extracted_at": NEW, "loyalty_card": "Star", "enrollment_year": "2017.0", "salary": "40000", "enrollment_month": 4, "enrollment_type": "Standard"},
     {"loyalty_number": 4, "extracted_at": NEW, "province": "quebec", "customer_lifetime_value": 50.0},
 ]
 
@@ -52,6 +52,9 @@ ACTIVITY = [
     flown(2, 2018, 13, 1000, 0, 1.0, 1000.0, 0.0, 0.0),
 ]
 
+# The calendar knows January and March 2018 only.
+CALENDAR = [("2018-01-09", "2018-01-01", "2018-01-01", "2018-01-01"), ("2018-03-05", "2018-01-01", "2018-01-01", "2018-03-01")]
+
 # All rows of each query, in any order.
 EXPECTED = {
     "member_month_statement": [
@@ -83,6 +86,22 @@ EXPECTED = {
         (1, 2, 8, 80.0, 2018, 1, 2), (2, 1, 6, 60.0, 2018, 3, 0), (3, 0, 0, 0.0, None, None, None), (4, 0, 0, 0.0, None, None, None),
     ],
     "companion_share_by_card": [("Nova", 24, 3, 3 / 27), ("Star", 0, 0, None)],
+    "points_rollup_province_year": [
+        ("province_year", "Quebec", 2017, 30.0), ("province_year", "Quebec", 2018, 110.0), ("province_year", None, 2017, 0.0),
+        ("province", "Quebec", None, 140.0), ("province", None, None, 0.0), ("year", None, 2017, 30.0), ("year", None, 2018, 110.0), ("total", None, None, 140.0),
+    ],
+    "clv_decile_activity": [(1, 1, 0.0, 0.0, 0.0), (2, 1, 50.0, 50.0, 0.0), (3, 1, 100.0, 100.0, 8.0), (4, 1, 300.0, 300.0, 6.0)],
+    "enrollment_seasonality": [(3, "Standard", 2, 2 / 3), (4, "Standard", 1, 1 / 3), (None, None, 1, 1.0)],
+    # Every delivered row counts here, also repeated, restated and impossible ones.
+    "activity_concentration": [
+        (1, 1, 6, 23, 6 / 11, 23 / 1036), (2, 2, 3, 1006, 3 / 11, 1006 / 1036), (3, 3, 1, 0, 1 / 11, 0.0), (4, 9, 1, 7, 1 / 11, 7 / 1036),
+    ],
+    "flights_per_quarter": [(dt.date(2018, 1, 1), 131, 2771.0, 7)],
+    "member_grain_clv_summary": [
+        *[(dimension, None, 4, 112.5) for dimension in ("gender", "education", "marital_status")],
+        ("loyalty_card", "Nova", 2, 200.0), ("loyalty_card", "Star", 1, 0.0), ("loyalty_card", None, 1, 50.0),
+        ("enrollment_year", "2016", 2, 200.0), ("enrollment_year", "2017", 1, 0.0), ("enrollment_year", None, 1, 50.0),
+    ],
     "redemption_value_per_point": [(2018, 1, 2, 75.0, 8.0, 8 / 75), (2018, 3, 1, 10.0, 2.0, 0.2)],
 }
 
@@ -90,12 +109,13 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("tables"))
-    for name, columns, rows in (
-        ("loyalty_history", RAW_MEMBER_COLUMNS, MEMBERS), ("flight_activity", ACTIVITY_COLUMNS, ACTIVITY), ("calendar_days", None, []),
-    ):
-        schema = ddl(columns) if columns else ", ".join(f"{c} string" for c in CALENDAR_COLUMNS)
-        values = [tuple(row.get(c) for c, _ in columns) for row in rows]
-        spark.createDataFrame(values, schema).coalesce(1).write.parquet(f"{path}/{name}.parquet")
+    tables = {
+        "loyalty_history": (ddl(RAW_MEMBER_COLUMNS), [tuple(m.get(c) for c, _ in RAW_MEMBER_COLUMNS) for m in MEMBERS]),
+        "flight_activity": (ddl(ACTIVITY_COLUMNS), [tuple(a.get(c) for c, _ in ACTIVITY_COLUMNS) for a in ACTIVITY]),
+        "calendar_days": (", ".join(f"{c} string" for c in CALENDAR_COLUMNS), CALENDAR),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{path}/{name}.parquet")
     return path
 
 
