@@ -5,7 +5,8 @@ share of all rows. A left outer join cannot have its non-preserved side
 split by adaptive execution, so the left join is written as the union of
 
 * an inner join, whose skewed activity partitions adaptive execution may
-  split (or broadcast the member side when its measured size is small), and
+  split. It is a hash join on the member lines: a merge join would sort all
+  rows of the pooled account in one task, and hold them in memory; and
 * the member lines that no activity row carries, found with an anti join
   against the distinct activity keys (a partial aggregate collapses the hot
   key before the shuffle).
@@ -32,7 +33,7 @@ def matched_activity(members: DataFrame, activity: DataFrame, key: str = KEY) ->
     """The inner part of ``member_activity``: only pairs with a matching activity row."""
     member_cols = [c for c in members.columns if c != key]
     activity_cols = [c for c in activity.columns if c != key]
-    return members.join(activity, key, "inner").select(key, *member_cols, *activity_cols)
+    return activity.join(members.hint("shuffle_hash"), key, "inner").select(key, *member_cols, *activity_cols)
 
 
 def member_activity(members: DataFrame, activity: DataFrame, key: str = KEY) -> DataFrame:

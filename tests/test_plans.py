@@ -45,6 +45,16 @@ def test_left_join_lets_adaptive_execution_split_a_hot_key(spark: SparkSession):
                 spark.conf.set(k, v)
 
 
+def test_join_does_not_sort_the_activity_of_an_account(spark: SparkSession, sf_small):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(A.complete_measure_rows(load_data(spark, sf_small)))
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_analyses_run_without_python_and_prune_columns(spark, sf_small):
     data = load_data(spark, sf_small)
     for name in A.ANALYSES:
