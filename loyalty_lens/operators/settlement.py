@@ -22,9 +22,19 @@ RESTATED_MARKER = "/restated/"
 MEASURE_SUMS = ["distance", "points_accumulated", "points_redeemed", "dollar_cost_points_redeemed"]
 
 
+def gather_copies(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The same rows, with those that are equal in ``columns`` (by default in all) in one partition.
+
+    Few rows are copies, so combining them before the shuffle would only hold all rows of
+    a well compressed input split in memory. Grouping by these columns after this needs no
+    other shuffle. Fractions are left out: 0.0 and -0.0 are equal, but may be dealt apart.
+    """
+    return rows.repartition(*[c for c, kind in rows.select(*(columns or rows.columns)).dtypes if kind not in ("double", "float")])
+
+
 def dedupe_activity(activity: DataFrame) -> DataFrame:
     """One row per distinct activity row (NULL equals NULL and NaN equals NaN)."""
-    return activity.distinct()
+    return gather_copies(activity).distinct()
 
 
 def is_restated(source_file: Column | str = "source_file") -> Column:

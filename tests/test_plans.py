@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loyalty_lens import load_data
 from loyalty_lens.operators.joins import member_activity
+from loyalty_lens.operators.settlement import dedupe_activity
 from loyalty_lens.plans import analyses as A
 
 
@@ -55,6 +56,12 @@ def test_join_does_not_sort_the_activity_of_an_account(spark: SparkSession, sf_s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_distinct_rows_are_not_combined_before_the_shuffle(spark, sf_small):
+    plan = _plan(dedupe_activity(load_data(spark, sf_small).activity))
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan.split("Exchange")[1]
+
+
 def test_analyses_run_without_python_and_prune_columns(spark, sf_small):
     data = load_data(spark, sf_small)
     for name in A.ANALYSES:
