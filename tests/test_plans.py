@@ -6,9 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from loyalty_lens import load_data
+from loyalty_lens.model import load_raw
 from loyalty_lens.operators.joins import member_activity
 from loyalty_lens.operators.settlement import dedupe_activity
 from loyalty_lens.plans import analyses as A
+from loyalty_lens.plans.jobs import join_exports
+from loyalty_lens.sources.csv import write_table_csv
 
 
 def _plan(df) -> str:
@@ -56,6 +59,18 @@ def test_join_does_not_sort_the_activity_of_an_account(spark: SparkSession, sf_s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_joined_exports_do_not_sort_the_activity_of_an_account(spark: SparkSession, sf_small, tmp_path):
+    raw, members, activity = load_raw(spark, sf_small), str(tmp_path / "members"), str(tmp_path / "activity")
+    write_table_csv(raw.members.limit(50), members)
+    write_table_csv(raw.activity.limit(50), activity)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "ShuffledHashJoin" in _plan(join_exports(spark, members, activity))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_distinct_rows_are_not_combined_before_the_shuffle(spark, sf_small):
     plan = _plan(dedupe_activity(load_data(spark, sf_small).activity))
     assert plan.count("Exchange") == 1
