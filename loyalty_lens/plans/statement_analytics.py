@@ -47,16 +47,17 @@ def monthly_totals(stmt: DataFrame) -> DataFrame:
 def points_month_over_month(stmt: DataFrame) -> DataFrame:
     """Points earned per month with the change from the previous calendar month.
 
-    The previous month is found by joining the monthly totals to themselves
-    shifted by one calendar month, so a gap gives NULL rather than the
-    previous row's value.
+    The previous month is looked up by its calendar month, so a gap gives NULL
+    rather than the previous row's value. The window runs over the monthly
+    totals, one row per month; joining them to themselves would settle the
+    whole statement twice.
     """
+    previous = F.max("points").over(Window.orderBy("_idx").rangeBetween(-1, -1))
     monthly = monthly_totals(stmt).select(
         "year", "month", F.col("earned").alias("points"), month_index("year", "month").alias("_idx")
     )
-    previous = monthly.select((F.col("_idx") + 1).alias("_idx"), F.col("points").alias("previous_points"))
     change = F.col("points") - F.col("previous_points")
-    return monthly.join(previous, "_idx", "left").select(
+    return monthly.withColumn("previous_points", previous).select(
         "year",
         "month",
         "points",
