@@ -13,12 +13,12 @@ from loyalty_lens.schemas import KEY
 def _erase(spark: SparkSession, path: str, requests: DataFrame, staging: str) -> DataFrame:
     """Rewrite one table without the requested members. Returns rows erased per member."""
     table = spark.read.parquet(path)
-    # Counted before the rows go; per account, so a pooled one is a single row.
-    counts = table.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_erased")).join(requests, KEY, "left_semi").checkpoint()
+    # Counted before the rows go.
+    counts = table.join(requests, KEY, "left_semi").groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_erased")).checkpoint()
     if not counts.isEmpty():
-        table.join(requests, KEY, "left_anti").select(*table.columns).write.parquet(staging)
+        table.join(requests, KEY, "left_anti").select(*table.columns).write.option("compression", "zstd").parquet(staging)
         # An overwrite removes the table's old files. If it is cut short, the staged copy is complete.
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        spark.read.parquet(staging).write.mode("overwrite").option("compression", "zstd").parquet(path)
     return counts
 
 
@@ -32,7 +32,9 @@ def erase_members(spark: SparkSession, tables: dict[str, str], requests: DataFra
     nothing. Returns loyalty_number, table_name and rows_erased, one row per request and
     table.
     """
-    asked = requests.select(KEY).where(F.col(KEY).isNotNull()).distinct().checkpoint()
+    # Written, so that Spark knows their size: few requests are broadcast, and no table is shuffled to find their rows.
+    requests.select(KEY).where(F.col(KEY).isNotNull()).distinct().write.parquet(f"{staging}/_requests")
+    asked = spark.read.schema(f"{KEY} bigint").parquet(f"{staging}/_requests")
     receipts = []
     for name, path in tables.items():
         counts = _erase(spark, path, asked, f"{staging}/{name}")

@@ -93,5 +93,7 @@ def test_erased_members_leave_no_file_behind(spark):
     left = [r.loyalty_number for file in glob.glob(f"{folder}/activity/*.parquet") for r in spark.read.parquet(file).collect()]
     assert sorted(left, key=str) == [1] * 6 + [None] * 6
     assert sorted(os.listdir(tables["untouched"])) == before
+    # Requests are stored once each, so that their size is known when the tables are searched.
+    assert sorted(r.loyalty_number for r in spark.read.parquet(os.path.join(folder, "one", "_requests")).collect()) == [2, 3]
     again = erase_members(spark, tables, requests, os.path.join(folder, "two")).collect()
     assert sum(r.rows_erased for r in again) == 0
