@@ -60,7 +60,8 @@ def partial_statement(activity: DataFrame, extra_keys: list[str] | None = None)
     rows, so all ordinary rows of a member-month share one partial row.
     """
     keys = PERIOD_KEY + (extra_keys or [])
-    rows = dedupe_activity(settleable(activity)).withColumn(
+    # Copies are equal in all keys. Dealt by keys that no account fills, rows need no second shuffle for their sums.
+    rows = gather_copies(settleable(activity), keys if extra_keys else None).distinct().withColumn(
         "_restated_at", F.when(is_restated("source_file"), F.col("loaded_at"))
     )
     return rows.groupBy(*keys, "_restated_at").agg(*partial_sums())
@@ -110,4 +111,6 @@ def member_month_statement(activity: DataFrame) -> DataFrame:
     dollar_cost_points_redeemed (sums of non-NULL values, NaN if any is NaN)
     and last_loaded_at. Accounts without a member line are included.
     """
-    return settle_partials(partial_statement(activity))
+    # Summed by load file first: an account's month has few such sums, so one shuffle serves both steps that follow.
+    by_file = partial_statement(activity, extra_keys=["source_file"]).repartition(*PERIOD_KEY)
+    return settle_partials(combine_partials(by_file))

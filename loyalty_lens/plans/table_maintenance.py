@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loyalty_lens.operators.members import latest_lines
 from loyalty_lens.operators.ranking import global_row_number
 from loyalty_lens.operators.settlement import (
+    PERIOD_KEY,
     combine_partials,
     partial_statement,
     settle_partials,
@@ -162,14 +163,14 @@ def incremental_activity_merge(
 
     plan = plan_batches(pending, files_per_wave)
     waves = sorted(r["wave"] for r in plan.select("wave").distinct().collect())
-    staged = os.path.join(table_dir, "staging", f"from_wave={first_wave}")
-    pending.join(plan, "source_file").write.mode("overwrite").partitionBy("wave").parquet(staged)
 
     for n, wave in enumerate(waves):
         if max_waves is not None and n >= max_waves:
             break
         wave_id = first_wave + wave
-        rows = spark.read.parquet(os.path.join(staged, f"wave={wave}")).drop("batch")
+        # One name per load file: small enough to broadcast, so that no activity row is shuffled to find its wave.
+        files = plan.where(F.col("wave") == wave).select("source_file")
+        rows = activity.join(F.broadcast(files), "source_file", "left_semi")
         valid = settleable(rows)
         unsettleable(rows).write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine", f"wave={wave_id}"))
         partials = partial_statement(valid, extra_keys=["source_file"])
@@ -181,7 +182,8 @@ def incremental_activity_merge(
         months = _partition_months(spark, os.path.join(ledger_dir, f"wave={wave_id}"))
         if months:
             in_touched = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
-            ledger = spark.read.parquet(ledger_dir).where(in_touched).drop("wave").distinct()
+            # An account's month has at most a few rows per load file, so all steps can share one shuffle.
+            ledger = spark.read.parquet(ledger_dir).where(in_touched).drop("wave").repartition(*PERIOD_KEY).distinct()
             (
                 settle_partials(combine_partials(ledger.drop("source_file")))
                 .write.mode("overwrite")
@@ -189,7 +191,7 @@ def incremental_activity_merge(
                 .partitionBy("year", "month")
                 .parquet(table_path)
             )
-        rows.select("source_file").distinct().write.mode("overwrite").parquet(
+        files.write.mode("overwrite").parquet(
             os.path.join(applied_dir, f"wave={wave_id}")
         )
     if not exists(spark, table_path):

@@ -156,6 +156,7 @@ def test_incremental_merge_resumes_and_matches_statement(spark, sf_small):
     result = T.incremental_activity_merge(spark, activity, table_dir, files_per_wave=200)
     expected = member_month_statement(activity)
     rows_equal([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()])
+    assert "staging" not in os.listdir(table_dir)  # the input is not copied
     again = T.incremental_activity_merge(spark, activity, table_dir, files_per_wave=200)
     rows_equal([tuple(r) for r in again.collect()], [tuple(r) for r in expected.collect()])
 
