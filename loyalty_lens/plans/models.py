@@ -348,7 +348,7 @@ def flights_forecast(stmt: DataFrame, memory: float = 0.95, prior_months: float
     def forecast(target: int, actual) -> DataFrame:
         known = months.where((F.col("at") < target) & F.col("flights").isNotNull())
         weight = F.pow(F.lit(memory), F.lit(target - 1) - F.col("at"))
-        means = known.groupBy(KEY).agg(F.sum(weight * F.col("flights")).alias("flown"), F.sum(weight).alias("weight"), F.avg("flights").alias("mean"))
+        means = known.groupBy(KEY).agg(F.sum(weight * F.col("flights")).alias("flown"), F.sum(weight).alias("weight"), F.avg("flights").alias("mean")).checkpoint()
         # A pooled account flies far more than others and must not set the average.
         usual = means.agg(F.percentile_approx("mean", 0.999)).first()[0] or 0.0
         average = means.agg(F.avg(F.least("mean", F.lit(usual)))).first()[0] or 0.0

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from loyalty_lens import load_data
 from loyalty_lens.model import load_raw
 from loyalty_lens.operators.joins import member_activity
-from loyalty_lens.operators.settlement import dedupe_activity
+from loyalty_lens.operators.settlement import dedupe_activity, member_month_statement
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans.jobs import join_exports
+from loyalty_lens.plans.models import flights_forecast
+from loyalty_lens.plans.statement_analytics import points_month_over_month
 from loyalty_lens.sources.csv import write_table_csv
+from loyalty_lens.streaming.activity_stream import monthly_active_members, new_rows
 
 
 def _plan(df) -> str:
@@ -91,3 +94,26 @@ def test_filters_reach_the_scan(spark, sf_small):
     data = load_data(spark, sf_small)
     plan = _plan(A.complete_measure_rows(data))
     assert "PushedFilters: [IsNotNull(total_flights), IsNotNull(distance)" in plan
+
+
+def test_statement_shares_a_shuffle_between_its_last_steps(spark, sf_small):
+    assert _plan(member_month_statement(load_data(spark, sf_small).activity)).count("Exchange") == 2
+
+
+def test_change_from_the_previous_month_settles_the_statement_once(spark, sf_small):
+    stmt = member_month_statement(load_data(spark, sf_small).activity)
+    assert _plan(points_month_over_month(stmt)).count("FileScan") == 1
+
+
+def test_forecasts_do_not_average_the_accounts_again(spark, sf_small):
+    assert "Aggregate" not in _plan(flights_forecast(member_month_statement(load_data(spark, sf_small).activity)))
+
+
+def test_new_rows_are_not_combined_before_the_shuffle(spark, sf_small):
+    rows = load_data(spark, sf_small).activity
+    for stored in (None, rows.limit(0)):
+        assert "HashAggregate" not in _plan(new_rows(rows, stored)).split("Exchange hashpartitioning", 1)[1]
+
+
+def test_active_members_read_a_batch_once(spark, sf_small):
+    assert "Union" not in _plan(monthly_active_members(load_data(spark, sf_small).activity).rows)
