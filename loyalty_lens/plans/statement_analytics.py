@@ -119,7 +119,9 @@ def activity_anomalies(stmt: DataFrame, min_rows: int = 6, threshold: float = 4.
     """Account-months whose points lie more than ``threshold`` standard deviations from the account mean.
 
     Mean and deviation come from Spark's merging aggregates, which stay exact for
-    large values that differ little; a sum of squares would cancel.
+    large values that differ little; a sum of squares would cancel. Their last digits
+    depend on the order of the rows, so a month exactly at the threshold gets a hair's
+    breadth of room: it is never reported.
     """
     w = Window.partitionBy(KEY)
     x = zero_if_missing("points_accumulated")
@@ -131,7 +133,7 @@ def activity_anomalies(stmt: DataFrame, min_rows: int = 6, threshold: float = 4.
     )
     distance = F.abs(F.col("points") - F.col("account_mean"))
     return scored.where(
-        (F.col("_n") >= min_rows) & (F.col("account_sd") > 0) & (distance > F.lit(float(threshold)) * F.col("account_sd"))
+        (F.col("_n") >= min_rows) & (F.col("account_sd") > 0) & (distance > F.lit(threshold * (1 + 1e-12)) * F.col("account_sd"))
     ).select(
         KEY,
         "year",
