@@ -274,17 +274,26 @@ def member_engagement_profile(members: DataFrame, stmt: DataFrame) -> DataFrame:
 def orphan_activity(activity: DataFrame, members: DataFrame) -> DataFrame:
     """Activity under loyalty numbers that no member line has, per number.
 
-    Activity is aggregated per key before the anti join, so the join sees one
-    row per account on each side.
+    Member lines are grouped together with the activity. Spark may move an anti join
+    below the grouping, where it sorts all rows of a pooled account in one task.
     """
-    per_key = activity.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("activity_rows"),
-        F.sum("total_flights").cast("bigint").alias("total_flights"),
-        F.sum("points_accumulated").alias("points_accumulated"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    rows = activity.select(KEY, "total_flights", "points_accumulated", "loaded_at", F.lit(False).alias("_member"))
+    lines = members.select(KEY, F.lit(True).alias("_member"))
+    return (
+        rows.unionByName(lines, allowMissingColumns=True)
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.count(F.lit(1)).alias("activity_rows"),
+            F.sum("total_flights").cast("bigint").alias("total_flights"),
+            F.sum("points_accumulated").alias("points_accumulated"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.bool_or("_member").alias("_member"),
+        )
+        .where(~F.col("_member"))
+        .drop("_member")
     )
-    return per_key.join(members.select(KEY).distinct(), KEY, "left_anti")
 
 
 def members_without_activity(members: DataFrame, activity: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from loyalty_lens.operators.joins import member_activity
 from loyalty_lens.operators.settlement import dedupe_activity, member_month_statement
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans.jobs import join_exports
+from loyalty_lens.plans.member_analytics import orphan_activity
 from loyalty_lens.plans.models import flights_forecast
 from loyalty_lens.plans.statement_analytics import points_month_over_month
 from loyalty_lens.sources.csv import write_table_csv
@@ -62,6 +63,13 @@ def test_join_does_not_sort_the_activity_of_an_account(spark: SparkSession, sf_s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_orphan_activity_is_summed_before_its_only_shuffle(spark: SparkSession, sf_small):
+    data = load_data(spark, sf_small)
+    plan = _plan(orphan_activity(data.activity, data.members))
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert "HashAggregate" in plan.split("Exchange")[1]
+
+
 def test_joined_exports_do_not_sort_the_activity_of_an_account(spark: SparkSession, sf_small, tmp_path):
     raw, members, activity = load_raw(spark, sf_small), str(tmp_path / "members"), str(tmp_path / "activity")
     write_table_csv(raw.members.limit(50), members)
