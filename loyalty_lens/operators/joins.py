@@ -9,7 +9,8 @@ split by adaptive execution, so the left join is written as the union of
   rows of the pooled account in one task, and hold them in memory; and
 * the member lines that no activity row carries, found with an anti join
   against the distinct activity keys (a partial aggregate collapses the hot
-  key before the shuffle).
+  key before the shuffle). It is a hash join, too: it holds only these keys,
+  and no member line is sorted.
 
 Analyses that use activity only as a weight or a per-member total do not
 need the row-level join at all: they join per-key aggregates, which have at
@@ -45,7 +46,7 @@ def member_activity(members: DataFrame, activity: DataFrame, key: str = KEY) ->
     """
     member_cols = [c for c in members.columns if c != key]
     activity_fields = [f for f in activity.schema.fields if f.name != key]
-    unmatched = members.join(activity_keys(activity, key), key, "left_anti").select(
+    unmatched = members.join(activity_keys(activity, key).hint("shuffle_hash"), key, "left_anti").select(
         key,
         *member_cols,
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in activity_fields],

@@ -63,6 +63,16 @@ def test_join_does_not_sort_the_activity_of_an_account(spark: SparkSession, sf_s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_left_join_sorts_nothing(spark: SparkSession, sf_small):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query in (A.rows_with_enrollment_year, A.salary_vs_clv):
+            assert "Sort" not in _plan(query(load_data(spark, sf_small)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_orphan_activity_is_summed_before_its_only_shuffle(spark: SparkSession, sf_small):
     data = load_data(spark, sf_small)
     plan = _plan(orphan_activity(data.activity, data.members))
