@@ -22,6 +22,15 @@ RESTATED_MARKER = "/restated/"
 MEASURE_SUMS = ["distance", "points_accumulated", "points_redeemed", "dollar_cost_points_redeemed"]
 
 
+def dealt_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, dealt by ``columns`` to as many partitions as the session's shuffles have.
+
+    Adaptive execution would merge partitions up to a compressed size. Activity compresses
+    so well that a task would then hold many millions of rows in its hash tables.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def gather_copies(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The same rows, with those that are equal in ``columns`` (by default in all) in one partition.
 
@@ -29,7 +38,7 @@ def gather_copies(rows: DataFrame, columns: list[str] | None = None) -> DataFram
     a well compressed input split in memory. Grouping by these columns after this needs no
     other shuffle. Fractions are left out: 0.0 and -0.0 are equal, but may be dealt apart.
     """
-    return rows.repartition(*[c for c, kind in rows.select(*(columns or rows.columns)).dtypes if kind not in ("double", "float")])
+    return dealt_by(rows, *[c for c, kind in rows.select(*(columns or rows.columns)).dtypes if kind not in ("double", "float")])
 
 
 def dedupe_activity(activity: DataFrame) -> DataFrame:
@@ -112,5 +121,5 @@ def member_month_statement(activity: DataFrame) -> DataFrame:
     and last_loaded_at. Accounts without a member line are included.
     """
     # Summed by load file first: an account's month has few such sums, so one shuffle serves both steps that follow.
-    by_file = partial_statement(activity, extra_keys=["source_file"]).repartition(*PERIOD_KEY)
+    by_file = dealt_by(partial_statement(activity, extra_keys=["source_file"]), *PERIOD_KEY)
     return settle_partials(combine_partials(by_file))

@@ -98,6 +98,12 @@ def test_distinct_rows_are_not_combined_before_the_shuffle(spark, sf_small):
     assert "HashAggregate" not in plan.split("Exchange")[1]
 
 
+def test_partitions_of_activity_are_not_merged(spark, sf_small):
+    activity = load_data(spark, sf_small).activity
+    for rows, shuffles in ((dedupe_activity(activity), 1), (member_month_statement(activity), 2)):
+        assert _plan(rows).count("REPARTITION_BY_NUM") == shuffles
+
+
 def test_analyses_run_without_python_and_prune_columns(spark, sf_small):
     data = load_data(spark, sf_small)
     for name in A.ANALYSES:
