@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loyalty_lens import load_data
 from loyalty_lens.model import load_raw
 from loyalty_lens.operators.joins import member_activity
+from loyalty_lens.operators.quality import classify_activity
 from loyalty_lens.operators.settlement import dedupe_activity, member_month_statement
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans.jobs import join_exports
@@ -141,3 +142,14 @@ def test_new_rows_are_not_combined_before_the_shuffle(spark, sf_small):
 
 def test_active_members_read_a_batch_once(spark, sf_small):
     assert "Union" not in _plan(monthly_active_members(load_data(spark, sf_small).activity).rows)
+
+
+def test_checked_rows_of_an_account_are_not_sorted(spark, sf_small):
+    data = load_data(spark, sf_small)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(classify_activity(data.activity, data.members))
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
