@@ -22,23 +22,25 @@ RESTATED_MARKER = "/restated/"
 MEASURE_SUMS = ["distance", "points_accumulated", "points_redeemed", "dollar_cost_points_redeemed"]
 
 
-def dealt_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """The same rows, dealt by ``columns`` to as many partitions as the session's shuffles have.
+def dealt_by(rows: DataFrame, *columns: str, times: int = 1) -> DataFrame:
+    """The same rows, dealt by ``columns`` to ``times`` as many partitions as the session's shuffles have.
 
     Adaptive execution would merge partitions up to a compressed size. Activity compresses
     so well that a task would then hold many millions of rows in its hash tables.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(times * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
-def gather_copies(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def gather_copies(rows: DataFrame, columns: list[str] | None = None, times: int = 1) -> DataFrame:
     """The same rows, with those that are equal in ``columns`` (by default in all) in one partition.
 
     Few rows are copies, so combining them before the shuffle would only hold all rows of
     a well compressed input split in memory. Grouping by these columns after this needs no
     other shuffle. Fractions are left out: 0.0 and -0.0 are equal, but may be dealt apart.
+    ``times`` is that of ``dealt_by``.
     """
-    return dealt_by(rows, *[c for c, kind in rows.select(*(columns or rows.columns)).dtypes if kind not in ("double", "float")])
+    dealt = [c for c, kind in rows.select(*(columns or rows.columns)).dtypes if kind not in ("double", "float")]
+    return dealt_by(rows, *dealt, times=times)
 
 
 def dedupe_activity(activity: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def partial_statement(activity: DataFrame, extra_keys: list[str] | None = None)
     """
     keys = PERIOD_KEY + (extra_keys or [])
     # Copies are equal in all keys. Dealt by keys that no account fills, rows need no second shuffle for their sums.
-    rows = gather_copies(settleable(activity), keys if extra_keys else None).distinct().withColumn(
+    # One task then holds its rows in four hash tables, two each for copies and sums, so it gets a quarter of the rows.
+    rows = gather_copies(settleable(activity), keys if extra_keys else None, times=4 if extra_keys else 1).distinct().withColumn(
         "_restated_at", F.when(is_restated("source_file"), F.col("loaded_at"))
     )
     return rows.groupBy(*keys, "_restated_at").agg(*partial_sums())
