incremental_activity_merge: scan only the load times of each wave

Symptom: every wave of load files scanned the whole activity table twice, once for its ledger and once for its quarantine.
Evidence: at 10 times sf0.1 (7.57 million activity rows, six waves) scans of the activity table read 98.4 million rows.
Fix: the load plan also keeps each file's first load time, and a wave's scan is limited to the load times of its files, which lets Parquet skip the other parts of a table stored in load order. Rows without a load time are always read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4212 -> 2758 s, shuffle 9.04 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 17.83 -> 4.52 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 3423 -> 3490 MB; at 6 GB of input CPU 15671 -> 8072 s, shuffle 53.49 -> 23.58 GB, spill 0.28 -> 0.28 GB, read 100.17 -> 25.06 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 3389 -> 3490 MB; with hot keys, at 1 GB of input CPU 5014 -> 2469 s, shuffle 7.84 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 16.47 -> 4.09 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 3389 -> 3355 MB.

@@ -126,11 +126,23 @@ def _partition_months(spark: SparkSession, folder: str) -> list[tuple[int, int]]
 
 
 def plan_batches(activity: DataFrame, files_per_wave: int, batch_column: str = "source_file") -> DataFrame:
-    """Number the load files in order of their latest load time (ties by name) and group
-    consecutive files into waves of ``files_per_wave``: (source_file, batch, wave)."""
-    files = activity.groupBy(batch_column).agg(F.max("loaded_at").alias("_last"))
-    numbered = global_row_number(files, [F.col("_last"), F.col(batch_column)], "batch")
-    return numbered.select(batch_column, "batch", F.floor(F.col("batch") / files_per_wave).cast("bigint").alias("wave"))
+    """Number the load files in order of their latest load time (ties by name) and group consecutive
+    files into waves of ``files_per_wave``: (source_file, first_loaded_at, last_loaded_at, batch, wave)."""
+    files = activity.groupBy(batch_column).agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    numbered = global_row_number(files, [F.col("last_loaded_at"), F.col(batch_column)], "batch")
+    wave = F.floor(F.col("batch") / files_per_wave).cast("bigint").alias("wave")
+    return numbered.select(batch_column, "first_loaded_at", "last_loaded_at", "batch", wave)
+
+
+def rows_of_files(activity: DataFrame, files: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    """The activity rows of ``files``, all loaded from ``first`` to ``last`` (microseconds since 1970) or at an unknown time.
+
+    Activity is mostly stored in load order, so the scan can skip the parts that were loaded at other times.
+    """
+    bounds = [F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last)]
+    loaded_then = F.col("loaded_at").isNull() | F.col("loaded_at").between(*bounds)
+    # One name per load file: small enough to broadcast, so that no activity row is shuffled to find its wave.
+    return activity.where(loaded_then).join(F.broadcast(files), "source_file", "left_semi")
 
 
 def incremental_activity_merge(
@@ -162,15 +174,14 @@ def incremental_activity_merge(
     first_wave = max(done_waves) + 1 if done_waves else 0
 
     plan = plan_batches(pending, files_per_wave)
-    waves = sorted(r["wave"] for r in plan.select("wave").distinct().collect())
+    spans = plan.groupBy("wave").agg(F.unix_micros(F.min("first_loaded_at")), F.unix_micros(F.max("last_loaded_at")))
 
-    for n, wave in enumerate(waves):
+    for n, (wave, first, last) in enumerate(sorted(spans.collect())):
         if max_waves is not None and n >= max_waves:
             break
         wave_id = first_wave + wave
-        # One name per load file: small enough to broadcast, so that no activity row is shuffled to find its wave.
         files = plan.where(F.col("wave") == wave).select("source_file")
-        rows = activity.join(F.broadcast(files), "source_file", "left_semi")
+        rows = rows_of_files(activity, files, first, last)
         valid = settleable(rows)
         unsettleable(rows).write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine", f"wave={wave_id}"))
         partials = partial_statement(valid, extra_keys=["source_file"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -15,7 +16,7 @@ from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans import jobs as J
 from loyalty_lens.plans import quality_jobs as QJ
 from loyalty_lens.plans import table_maintenance as T
-from loyalty_lens.schemas import KEY
+from loyalty_lens.schemas import ACTIVITY_COLUMNS, KEY, ddl
 
 from sql_checks import assert_matches_sql, rows_equal
 
@@ -161,6 +162,47 @@ def test_incremental_merge_resumes_and_matches_statement(spark, sf_small):
     rows_equal([tuple(r) for r in again.collect()], [tuple(r) for r in expected.collect()])
 
 
+def _load(file, number, month, loaded, flights=1):
+    """A made-up activity row of a load file."""
+    return (number, 2017, month, flights, 0, flights, 100.0, 10.0, 0.0, 0.0, loaded, file)
+
+
+def _made_up_loads(spark):
+    """Made-up load files: a late one, a restatement, one without load times, copies and rows that cannot be settled."""
+    day = lambda month, day: dt.datetime(2017, month, day, tzinfo=dt.timezone.utc)
+    rows = [
+        _load("a.csv", 1, 1, day(2, 1)), _load("a.csv", 1, 1, day(2, 1)), _load("a.csv", 2, 1, day(5, 1), 3),
+        _load("b.csv", 1, 2, day(3, 1)), _load("b.csv", None, 2, day(3, 1)), _load("b.csv", 3, 13, None),
+        _load("/restated/c.csv", 1, 1, day(4, 1), 7), _load("d.csv", 1, 1, day(6, 1), 9), _load("e.csv", 4, 3, None),
+    ]
+    return spark.createDataFrame(rows, ddl(ACTIVITY_COLUMNS))
+
+
+def test_incremental_merge_reads_only_the_load_times_of_its_files(spark):
+    stored = fresh()
+    _made_up_loads(spark).write.mode("overwrite").parquet(stored)
+    activity = spark.read.parquet(stored)
+    files = activity.where("source_file = 'b.csv'").select("source_file").distinct()
+    march = 1_488_326_400_000_000
+    rows = T.rows_of_files(activity, files, march, march)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = [line.partition("PushedFilters: ")[2] for line in plan.splitlines() if "PushedFilters: " in line]
+    assert any("GreaterThanOrEqual(loaded_at" in filters and "LessThanOrEqual(loaded_at" in filters for filters in pushed)
+    assert sorted(r["month"] for r in rows.collect()) == [2, 2, 13]
+
+
+@pytest.mark.parametrize("files_per_wave", [1, 2, 100])
+def test_incremental_merge_of_odd_load_files(spark, files_per_wave):
+    activity, table_dir = _made_up_loads(spark), fresh()
+    merged = T.incremental_activity_merge(spark, activity, table_dir, files_per_wave=files_per_wave)
+    rows_equal([tuple(r) for r in merged.collect()], [tuple(r) for r in member_month_statement(activity).collect()])
+    assert spark.read.parquet(os.path.join(table_dir, "quarantine")).count() == 2
+
+
 def test_report_from_header_csv_files(spark, sf_small):
     """The three tables delivered as header CSV files under their file names give the same results."""
     raw = load_raw(spark, sf_small)
