incremental_activity_merge: settle each touched month once per run

Symptom: after every wave of load files, all months it touched were settled again from the whole ledger and rewritten, though waves share most of their months.
Evidence: at 10 times sf0.1, six waves read 20.3 million ledger rows for a table of 6.6 million; these steps took most of the CPU time.
Fix: waves are recorded in the ledger first, and the months they touch are settled once at the end of the run, a year at a time. A run that stops before this is completed by the next one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4212 -> 2758 s, shuffle 9.04 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 17.83 -> 4.52 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 3423 -> 3490 MB; at 6 GB of input CPU 15671 -> 8072 s, shuffle 53.49 -> 23.58 GB, spill 0.28 -> 0.28 GB, read 100.17 -> 25.06 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 3389 -> 3490 MB; with hot keys, at 1 GB of input CPU 5014 -> 2469 s, shuffle 7.84 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 16.47 -> 4.09 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 3389 -> 3355 MB.

@@ -10,7 +10,7 @@ overwrite instead, touching only the partitions a batch changes.
 from __future__ import annotations
 
 import os
-from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,6 +145,39 @@ def rows_of_files(activity: DataFrame, files: DataFrame, first: int | None, last
     return activity.where(loaded_then).join(F.broadcast(files), "source_file", "left_semi")
 
 
+def _waves(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name.split("=")[1]) for name in subfolders(spark, folder) if name.startswith("wave=")]
+
+
+def _settle_new_waves(spark: SparkSession, table_dir: str) -> None:
+    """Bring the member-month table up to date with all applied waves that it lacks, also those of a run that was stopped.
+
+    Waves share most of their months, so each month is settled once for all of them.
+    """
+    ledger_dir, settled_dir = os.path.join(table_dir, "ledger"), os.path.join(table_dir, "settled")
+    settled = [w for w in _waves(spark, settled_dir) if committed(spark, os.path.join(settled_dir, f"wave={w}"))]
+    new = [w for w in _waves(spark, os.path.join(table_dir, "applied")) if w > max(settled, default=-1)]
+    if not new:
+        return
+    # The months that waves touch are their partition folders (bounded by the
+    # calendar); as a literal filter they prune the ledger at planning time.
+    months = sorted({m for w in new for m in _partition_months(spark, os.path.join(ledger_dir, f"wave={w}"))})
+    ledger = spark.read.parquet(ledger_dir).drop("wave") if months else None
+    # A year at a time, so that the rows a task holds do not grow with the years.
+    for year, touched in groupby(months, key=lambda m: m[0]):
+        rows = ledger.where((F.col("year") == year) & F.col("month").isin([month for _, month in touched]))
+        # An account's month has at most a few rows per load file, so all steps can share one shuffle.
+        rows = rows.repartition(*PERIOD_KEY).distinct()
+        (
+            settle_partials(combine_partials(rows.drop("source_file")))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(os.path.join(table_dir, "table"))
+        )
+    spark.range(1).write.mode("overwrite").parquet(os.path.join(settled_dir, f"wave={max(new)}"))
+
+
 def incremental_activity_merge(
     spark: SparkSession, activity: DataFrame, table_dir: str, files_per_wave: int = 2000, max_waves: int | None = None
 ) -> DataFrame:
@@ -154,11 +187,12 @@ def incremental_activity_merge(
 
     * ``ledger/wave=K``: per (member-month, load file, restatement time) sums
       of the distinct valid rows of the files applied in wave K;
-    * ``table``: the member-month table, partitioned by year and month and
-      rewritten only in the partitions a wave touches;
-    * ``applied/wave=K``: the files of each finished wave, so a restart skips
+    * ``applied/wave=K``: the files of each wave in the ledger, so a restart skips
       them; re-applying a file changes nothing, because its ledger rows are
       the same and the table is recomputed from the distinct ledger rows;
+    * ``table``: the member-month table, partitioned by year and month. When the
+      waves of a run are in the ledger, the partitions they touch are rewritten once;
+    * ``settled/wave=K``: marks that the table has all waves up to K;
     * ``quarantine/wave=K``: rows with a NULL key or an invalid period.
 
     ``max_waves`` stops after that many waves (to resume later). Returns the table.
@@ -166,7 +200,7 @@ def incremental_activity_merge(
     applied_dir = os.path.join(table_dir, "applied")
     ledger_dir = os.path.join(table_dir, "ledger")
     table_path = os.path.join(table_dir, "table")
-    done_waves = [int(w.split("=")[1]) for w in subfolders(spark, applied_dir) if w.startswith("wave=")]
+    done_waves = _waves(spark, applied_dir)
     pending = activity
     if done_waves:
         applied_files = spark.read.parquet(applied_dir).select("source_file")
@@ -188,23 +222,10 @@ def incremental_activity_merge(
         partials.write.mode("overwrite").partitionBy("year", "month").parquet(
             os.path.join(ledger_dir, f"wave={wave_id}")
         )
-        # The months a wave touches are its partition folders (bounded by the
-        # calendar); as a literal filter they prune the ledger at planning time.
-        months = _partition_months(spark, os.path.join(ledger_dir, f"wave={wave_id}"))
-        if months:
-            in_touched = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
-            # An account's month has at most a few rows per load file, so all steps can share one shuffle.
-            ledger = spark.read.parquet(ledger_dir).where(in_touched).drop("wave").repartition(*PERIOD_KEY).distinct()
-            (
-                settle_partials(combine_partials(ledger.drop("source_file")))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year", "month")
-                .parquet(table_path)
-            )
         files.write.mode("overwrite").parquet(
             os.path.join(applied_dir, f"wave={wave_id}")
         )
+    _settle_new_waves(spark, table_dir)
     if not exists(spark, table_path):
         # No row was ever valid: an empty table of the same form.
         return settle_partials(combine_partials(partial_statement(settleable(activity)))).where(F.lit(False)).select(*STATEMENT_COLUMNS)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loyalty_lens import load_data, load_raw
-from loyalty_lens.operators.settlement import member_month_statement
+from loyalty_lens.operators.settlement import member_month_statement, settle_partials
 from loyalty_lens.plans import analyses as A
 from loyalty_lens.plans import jobs as J
 from loyalty_lens.plans import quality_jobs as QJ
@@ -203,6 +203,23 @@ def test_incremental_merge_of_odd_load_files(spark, files_per_wave):
     assert spark.read.parquet(os.path.join(table_dir, "quarantine")).count() == 2
 
 
+def test_incremental_merge_settles_each_year_once_also_after_a_stop(spark, monkeypatch):
+    activity, table_dir, calls = _made_up_loads(spark), fresh(), []
+
+    def settle(partials):
+        calls.append(partials)
+        if len(calls) == 1:
+            raise RuntimeError("stopped before the table was written")
+        return settle_partials(partials)
+
+    monkeypatch.setattr(T, "settle_partials", settle)
+    with pytest.raises(RuntimeError, match="stopped"):
+        T.incremental_activity_merge(spark, activity, table_dir, files_per_wave=1)
+    merged = T.incremental_activity_merge(spark, activity, table_dir, files_per_wave=1)
+    rows_equal([tuple(r) for r in merged.collect()], [tuple(r) for r in member_month_statement(activity).collect()])
+    assert len(calls) == 2
+
+
 def test_report_from_header_csv_files(spark, sf_small):
     """The three tables delivered as header CSV files under their file names give the same results."""
     raw = load_raw(spark, sf_small)
