@@ -124,5 +124,6 @@ def member_month_statement(activity: DataFrame) -> DataFrame:
     and last_loaded_at. Accounts without a member line are included.
     """
     # Summed by load file first: an account's month has few such sums, so one shuffle serves both steps that follow.
-    by_file = dealt_by(partial_statement(activity, extra_keys=["source_file"]), *PERIOD_KEY)
+    # They again hold a task's rows in four hash tables, two for each step, so it gets a quarter of the rows.
+    by_file = dealt_by(partial_statement(activity, extra_keys=["source_file"]), *PERIOD_KEY, times=4)
     return settle_partials(combine_partials(by_file))

@@ -157,5 +157,6 @@ def test_checked_rows_of_an_account_are_not_sorted(spark, sf_small):
 
 def test_statement_holds_fewer_rows_in_a_task_than_other_shuffles(spark, sf_small):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first_shuffle = _plan(member_month_statement(load_data(spark, sf_small).activity)).split("Exchange")[-1]
+    last_shuffle, first_shuffle = _plan(member_month_statement(load_data(spark, sf_small).activity)).split("Exchange")[-2:]
     assert f", {4 * partitions})" in first_shuffle
+    assert f", {4 * partitions})" in last_shuffle
