@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 
 from loyalty_lens.schemas import KEY
 
+#: As many requests, a few MB, are sent to every task.
+FEW_REQUESTS = 500_000
+
+
+def searched_by_hash(requests: DataFrame) -> DataFrame:
+    """The same requests, marked so that tables are searched for them with a hash join.
+
+    A merge join would sort whole tables, and all rows of a pooled account in one task.
+    """
+    return requests.hint("broadcast" if requests.count() <= FEW_REQUESTS else "shuffle_hash")
+
 
 def _erase(spark: SparkSession, path: str, requests: DataFrame, staging: str) -> DataFrame:
     """Rewrite one table without the requested members. Returns rows erased per member."""
@@ -32,11 +43,11 @@ def erase_members(spark: SparkSession, tables: dict[str, str], requests: DataFra
     nothing. Returns loyalty_number, table_name and rows_erased, one row per request and
     table.
     """
-    # Written, so that Spark knows their size: few requests are broadcast, and no table is shuffled to find their rows.
+    # Written, so that they are found and counted once: few are broadcast, and no table is shuffled to find their rows.
     requests.select(KEY).where(F.col(KEY).isNotNull()).distinct().write.parquet(f"{staging}/_requests")
     asked = spark.read.schema(f"{KEY} bigint").parquet(f"{staging}/_requests")
-    receipts = []
+    wanted, receipts = searched_by_hash(asked), []
     for name, path in tables.items():
-        counts = _erase(spark, path, asked, f"{staging}/{name}")
+        counts = _erase(spark, path, wanted, f"{staging}/{name}")
         receipts.append(asked.join(counts, KEY, "left").select(KEY, F.lit(name).alias("table_name"), F.coalesce("rows_erased", F.lit(0)).alias("rows_erased")))
     return reduce(DataFrame.union, receipts)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from loyalty_lens.operators.record_linkage import DIFFERENT, EQUAL, match_probabilities
+from loyalty_lens.plans import erasure
 from loyalty_lens.plans.duplicate_members import duplicate_memberships
 from loyalty_lens.plans.erasure import erase_members
 from loyalty_lens.plans.quality_jobs import repaired_activity
@@ -80,7 +81,9 @@ def test_activity_repairs(spark, row, expected):
     assert repaired_activity(once.drop("repaired")).first().repaired is None
 
 
-def test_erased_members_leave_no_file_behind(spark):
+@pytest.mark.parametrize("few", [0, 1_000])
+def test_erased_members_leave_no_file_behind(spark, monkeypatch, few):
+    monkeypatch.setattr(erasure, "FEW_REQUESTS", few)
     folder = tempfile.mkdtemp(prefix="loyalty-erasure-")
     rows = [month(n, 2017, m) for n in (1, 2, 2, None) for m in range(1, 7)]
     tables = {name: os.path.join(folder, name) for name in ("activity", "untouched")}
@@ -97,3 +100,17 @@ def test_erased_members_leave_no_file_behind(spark):
     assert sorted(r.loyalty_number for r in spark.read.parquet(os.path.join(folder, "one", "_requests")).collect()) == [2, 3]
     again = erase_members(spark, tables, requests, os.path.join(folder, "two")).collect()
     assert sum(r.rows_erased for r in again) == 0
+
+
+@pytest.mark.parametrize(("few", "join"), [(0, "ShuffledHashJoin"), (1_000, "BroadcastHashJoin")])
+def test_tables_are_not_sorted_to_find_requested_members(spark, monkeypatch, few, join):
+    monkeypatch.setattr(erasure, "FEW_REQUESTS", few)
+    table, requests = activity_of(spark, month(1, 2017, 1)), spark.range(10).withColumnRenamed("id", "loyalty_number")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kind in ("left_semi", "left_anti"):
+            plan = table.join(erasure.searched_by_hash(requests), "loyalty_number", kind)._jdf.queryExecution().executedPlan().toString()
+            assert join in plan and "Sort" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
