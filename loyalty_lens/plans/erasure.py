@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loyalty_lens.schemas import KEY
 
-#: As many requests, a few MB, are sent to every task.
+#: Up to so many requests, about 20 MB in memory, are sent to every executor.
 FEW_REQUESTS = 500_000
 
 
